@@ -18,6 +18,7 @@ from logmetrics.operators import breakdowns, cleaning, clients, metrics, objects
 from logmetrics.operators import lines as line_reports
 from logmetrics.plans import jobs, maintenance, workspace
 from logmetrics.sources import storage, tables
+from logmetrics.streaming import jobs as stream_jobs
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,3 +391,84 @@ def backfill_reports_range(
     reports_dir = f"{root}/reports"
     maintenance.backfill_reports(spark, jobs.read_user_logs(spark, path), start, end, reports_dir)
     return metrics.union_reports(jobs.read_reports(spark, reports_dir))
+
+
+# -- streaming jobs, run over the raw-line table as one arriving file -----------------
+
+
+def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_jobs.line_stream(spark, data_dir, "access_lines.parquet")
+
+
+def streaming_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean arriving lines into an appended, date-partitioned table; return it."""
+    root = workspace.fresh_dir(spark, "stream_clean")
+    stream_jobs.run_to_end(stream_jobs.start_clean(_stream(spark, data_dir), f"{root}/user_logs", f"{root}/checkpoint"))
+    return jobs.read_user_logs(spark, f"{root}/user_logs")
+
+
+def streaming_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divert dropped arriving lines, with their reason, into a quarantine table."""
+    root = workspace.fresh_dir(spark, "stream_quarantine")
+    q = stream_jobs.start_quarantine(_stream(spark, data_dir), f"{root}/quarantine", f"{root}/checkpoint")
+    stream_jobs.run_to_end(q)
+    return storage.read_table(spark, f"{root}/quarantine", jobs.QUARANTINE_DDL)
+
+
+def streaming_dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass each (file, line_no) of the arriving lines on once."""
+    root = workspace.fresh_dir(spark, "stream_dedup")
+    stream_jobs.run_to_end(stream_jobs.start_dedup(_stream(spark, data_dir), f"{root}/lines", f"{root}/checkpoint"))
+    return storage.read_table(spark, f"{root}/lines", stream_jobs.LINES_DDL)
+
+
+def streaming_daily_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running requests per written day and client."""
+    root = workspace.fresh_dir(spark, "stream_daily_counts")
+    q = stream_jobs.start_daily_ip_counts(_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint")
+    stream_jobs.run_to_end(q)
+    return stream_jobs.daily_counts_changelog(f"{root}/counts").latest(spark)
+
+
+def streaming_top_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest clients of each written day, maintained as lines arrive."""
+    root = workspace.fresh_dir(spark, "stream_top_ips")
+    q = stream_jobs.start_top_ips_daily(
+        _stream(spark, data_dir), f"{root}/counts", f"{root}/top", f"{root}/checkpoint"
+    )
+    stream_jobs.run_to_end(q)
+    return stream_jobs.read_top_ips_daily(spark, f"{root}/top")
+
+
+def streaming_rolling_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running requests per client over trailing seven-day windows."""
+    root = workspace.fresh_dir(spark, "stream_rolling")
+    q = stream_jobs.start_rolling_ip_counts(_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint")
+    stream_jobs.run_to_end(q)
+    return stream_jobs.Changelog(f"{root}/counts", stream_jobs.ROLLING_COUNTS_DDL, ["ip_address", "timestamp"]).latest(spark)
+
+
+def streaming_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept requests per UTC event-time hour."""
+    root = workspace.fresh_dir(spark, "stream_hourly")
+    q = stream_jobs.start_hourly_event_counts(_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint")
+    stream_jobs.run_to_end(q)
+    return stream_jobs.Changelog(f"{root}/counts", stream_jobs.HOURLY_DDL, ["window_start"]).latest(spark)
+
+
+def streaming_error_rate_5min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, server errors and their share per five-minute event-time window."""
+    root = workspace.fresh_dir(spark, "stream_errors")
+    q = stream_jobs.start_error_rate(_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint")
+    stream_jobs.run_to_end(q)
+    return stream_jobs.read_error_rate(spark, f"{root}/counts")
+
+
+def streaming_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Client sessions maintained as lines arrive."""
+    root = workspace.fresh_dir(spark, "stream_sessions")
+    q = stream_jobs.start_sessions(
+        _stream(spark, data_dir), f"{root}/requests", f"{root}/sessions", f"{root}/checkpoint", gap_minutes * 60
+    )
+    stream_jobs.run_to_end(q)
+    return stream_jobs.read_sessions(spark, f"{root}/sessions")
