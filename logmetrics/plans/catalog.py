@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmetrics.functions import logline as L
-from logmetrics.operators import breakdowns, cleaning, clients, metrics, objects, sessions, sketches
+from logmetrics.operators import bots, breakdowns, cleaning, clients, forecast, graph, metrics, objects, sessions, sketches
 from logmetrics.operators import lines as line_reports
 from logmetrics.plans import jobs, maintenance, workspace
 from logmetrics.sources import storage, tables
@@ -472,3 +472,52 @@ def streaming_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30
     )
     stream_jobs.run_to_end(q)
     return stream_jobs.read_sessions(spark, f"{root}/sessions")
+
+
+# -- the navigation graph ---------------------------------------------------------------
+
+
+def referrer_page_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
+    """PageRank of the site's pages in the graph of internal referrers."""
+    workspace.checkpoint_root(spark)
+    return graph.page_rank(graph.referrer_edges(_lines(spark, data_dir)), damping)
+
+
+def path_navigation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected areas of the site that internal referrers link together."""
+    workspace.checkpoint_root(spark)
+    return graph.connected_components(graph.referrer_edges(_lines(spark, data_dir)))
+
+
+# -- models -------------------------------------------------------------------------------
+
+
+def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the bot classifier on the reviewed labels, store the model for scoring
+    new days, and score every client of the raw lines (labelled clients out of fold)."""
+    profiles = bots.client_profiles(_lines(spark, data_dir)).persist()
+    labels = tables.load(spark, data_dir, "client_labels")
+    model = bots.train_bot_model(profiles, labels)
+    model.write().overwrite().save(workspace.fresh_dir(spark, "bot_model"))
+    return bots.score_clients(profiles, labels, model=model)
+
+
+def predicted_human_top_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily top five clients of the cleaned raw lines without predicted bots."""
+    lines = _lines(spark, data_dir)
+    profiles = bots.client_profiles(lines)
+    scores = bots.score_clients(profiles, tables.load(spark, data_dir, "client_labels"))
+    predicted = scores.where(F.col("predicted_bot")).select("ip_address")
+    logs = cleaning.clean_lines(lines)
+    daily = metrics.daily_counts(logs, "ip_address").join(predicted, "ip_address", "left_anti")
+    return metrics.top_daily(logs, "ip_address", 5, daily)
+
+
+def client_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """K-means groups of clients by traffic profile."""
+    return bots.cluster_clients(bots.client_profiles(_lines(spark, data_dir)), k)
+
+
+def daily_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per device class forecast for the seven days after the history."""
+    return forecast.device_forecast(_archive(spark, data_dir))
