@@ -22,6 +22,32 @@ def _require(**locations: str | None) -> None:
         raise ValueError(f"missing location(s): {', '.join(missing)}")
 
 
+def _parallelism(spark: SparkSession) -> int:
+    return max(int(spark.sparkContext.defaultParallelism), 1)
+
+
+def spread_coarse_input(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """Round-robin the raw lines over the cluster when the scan yields fewer splits
+    than there are task slots (a few large files, or one gzip object per file), so
+    parsing is not left to one or two tasks. Input with enough splits is left as it
+    is: no shuffle. Returns the lines and whether they were spread."""
+    spark = lines.sparkSession
+    slots = _parallelism(spark)
+    if lines.rdd.getNumPartitions() >= slots:
+        return lines, False
+    return lines.repartition(slots), True
+
+
+def partitioned_for_write(df: DataFrame, column: str, spread: bool) -> DataFrame:
+    """Hash-partition rows by their output partition column before a partitioned
+    write, so each output directory gets one file written by one task. Used for
+    small outputs (reports) and for spread small inputs; a large cleaned table keeps
+    its scan partitioning, and each task writes the few dates its objects hold."""
+    if not spread:
+        return df
+    return df.repartition(_parallelism(df.sparkSession), column)
+
+
 def run_clean(
     spark: SparkSession,
     input_path: str | None,
@@ -33,12 +59,16 @@ def run_clean(
 
     The whole table and its schema are replaced, so dates absent from the input
     disappear. ``lines`` (a DataFrame with a ``value`` column) may stand in for the
-    files under ``input_path``. No shuffle: each task parses its lines and writes its
-    dates (lines of one log object mostly share one or two dates, so files stay few).
+    files under ``input_path``. Input with at least as many splits as task slots is
+    not shuffled: each task parses its lines and writes its dates (lines of one log
+    object mostly share one or two dates, so files stay few). Coarser input is spread
+    first, and its rows are grouped by date for the write.
     """
     _require(input_path=input_path, output_path=output_path)
     raw = lines if lines is not None else storage.read_logs(spark, input_path)
-    storage.write_table(cleaning.clean_lines(raw), output_path, "date", fmt)
+    raw, spread = spread_coarse_input(raw)
+    cleaned = partitioned_for_write(cleaning.clean_lines(raw), "date", spread)
+    storage.write_table(cleaned, output_path, "date", fmt)
     return output_path
 
 
@@ -47,7 +77,9 @@ def run_quarantine(
 ) -> str:
     """Store every dropped line with its reason, partitioned by reason."""
     _require(output_path=output_path)
-    storage.write_table(cleaning.quarantine_lines(lines), output_path, "reason", fmt)
+    lines, spread = spread_coarse_input(lines)
+    rows = partitioned_for_write(cleaning.quarantine_lines(lines), "reason", spread)
+    storage.write_table(rows, output_path, "reason", fmt)
     return output_path
 
 
@@ -89,7 +121,8 @@ def run_metrics(
         paths = {}
         for name in metrics.REPORT_NAMES:
             paths[name] = report_path(output_path, name)
-            storage.write_table(reports[name], paths[name], metrics.REPORT_PERIOD[name], fmt)
+            period = metrics.REPORT_PERIOD[name]
+            storage.write_table(partitioned_for_write(reports[name], period, True), paths[name], period, fmt)
         return paths
     finally:
         ip_daily.unpersist()

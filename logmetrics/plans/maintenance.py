@@ -112,9 +112,8 @@ def merge_into_archive(new_rows: DataFrame, archive_path: str, fmt: str = "parqu
     """Replace every archive date that ``new_rows`` covers by exactly those rows and
     leave all other dates untouched. Running it again with the same rows changes
     nothing."""
-    storage.write_table(
-        new_rows.select(*cleaning.USER_LOGS_COLUMNS), archive_path, "date", fmt, mode="overwrite", dynamic=True
-    )
+    rows = new_rows.select(*cleaning.USER_LOGS_COLUMNS)
+    storage.write_table(rows, archive_path, "date", fmt, mode="overwrite", dynamic=True)
 
 
 def merged_view(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -130,8 +129,9 @@ def merged_view(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def _write_periods(reports: dict[str, DataFrame], output_path: str, fmt: str) -> None:
     for name in metrics.REPORT_NAMES:
+        period = metrics.REPORT_PERIOD[name]
         storage.write_table(
-            reports[name], jobs.report_path(output_path, name), metrics.REPORT_PERIOD[name], fmt,
+            jobs.partitioned_for_write(reports[name], period, True), jobs.report_path(output_path, name), period, fmt,
             mode="overwrite", dynamic=True,
         )
 
