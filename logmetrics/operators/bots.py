@@ -26,6 +26,13 @@ AUTOMATION_WORDS = (
 )
 
 
+# Relative error of the distinct counts in a profile (a 0.05 error keeps each sketch
+# under half a kilobyte). HyperLogLog keeps a fixed-size
+# state per client, so a crawler's profile costs no more than anyone else's and the
+# lines are not expanded once per distinct count before the shuffle.
+DISTINCT_RSD = 0.05
+
+
 def _share(cond) -> F.Column:
     return F.avg(F.when(cond, 1.0).otherwise(0.0))
 
@@ -75,10 +82,10 @@ def client_profiles(lines: DataFrame) -> DataFrame:
     status = F.col("status")
     agg = kept.groupBy(F.col("client").alias("ip_address")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count_distinct("date").alias("active_days"),
-        F.count_distinct(path).alias("paths"),
-        F.count_distinct("user_agent").alias("agent_count"),
-        F.count_distinct("hour").alias("hours_active"),
+        F.approx_count_distinct("date", DISTINCT_RSD).alias("active_days"),
+        F.approx_count_distinct(path, DISTINCT_RSD).alias("paths"),
+        F.approx_count_distinct("user_agent", DISTINCT_RSD).alias("agent_count"),
+        F.approx_count_distinct("hour", DISTINCT_RSD).alias("hours_active"),
         _share(device == "mobile").alias("share_mobile"),
         _share(device == "tablet").alias("share_tablet"),
         _share(device == "desktop").alias("share_desktop"),

@@ -31,13 +31,14 @@ def rolling_distinct(logs: DataFrame, key: str, days: int = 7, out: str = "clien
 
 
 def client_first_last_seen(logs: DataFrame, key: str = "ip_address") -> DataFrame:
-    """Per client: first and last day (DATE), active days and requests."""
-    d = metrics.as_date("date")
-    return logs.groupBy(key).agg(
-        F.min(d).alias("first_date"),
-        F.max(d).alias("last_date"),
-        F.count_distinct(d).alias("active_days"),
-        F.count(F.lit(1)).alias("requests"),
+    """Per client: first and last day (DATE), active days and requests. Counted per
+    (client, day) first, so the per-client step sees one row per active day."""
+    per_day = logs.groupBy(key, metrics.as_date("date").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    return per_day.groupBy(key).agg(
+        F.min("d").alias("first_date"),
+        F.max("d").alias("last_date"),
+        F.count("d").alias("active_days"),
+        F.sum("n").cast("long").alias("requests"),
     )
 
 

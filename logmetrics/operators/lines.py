@@ -70,22 +70,42 @@ def late_lines_by_object(lines: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_limit(spark) -> int:
+    """Largest side Spark may broadcast, in bytes (``spark.sql.autoBroadcastJoinThreshold``;
+    non-positive disables broadcasting)."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(raw).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
 def duplicate_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     """Line texts occurring in two or more rows, with their row and object counts.
 
     First only two hashes of each text cross the network, to find the hashes seen
-    twice; then only the lines with such a hash are grouped by their full text, so
-    unique lines (nearly all of them) are never shuffled whole. Hash collisions only
-    let a few more lines into the exact second step.
+    twice. When that set is small enough to broadcast (checked against Spark's
+    broadcast threshold, at 16 bytes per hash), each task keeps only the lines with
+    such a hash, so unique lines (nearly all of them) are never shuffled whole; hash
+    collisions only let a few more lines into the exact grouping. A larger set falls
+    back to grouping all texts, which a shuffle join would cost anyway. The hash set
+    is checkpointed when a checkpoint folder is set, so it is computed once.
     """
     texts = lines.where(F.col(col).isNotNull())
-    hashed = texts.select(
-        "file", col, F.xxhash64(col).alias("h1"), F.hash(col).alias("h2")
-    )
+    hashed = texts.select("file", col, F.xxhash64(col).alias("h1"), F.hash(col).alias("h2"))
     repeated = (
         hashed.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("h1", "h2")
     )
-    candidates = hashed.join(repeated, ["h1", "h2"], "left_semi")
+    spark = lines.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        repeated = repeated.checkpoint()
+    limit = _broadcast_limit(spark)
+    if limit > 0 and repeated.count() * 16 <= limit:
+        candidates = hashed.join(F.broadcast(repeated), ["h1", "h2"], "left_semi")
+    else:
+        candidates = texts
     return (
         candidates.groupBy(col)
         .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("file").alias("objects"))

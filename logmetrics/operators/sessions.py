@@ -11,6 +11,9 @@ one task. Instead the time axis is cut into buckets (one day by default):
    previous segment's last;
 3. session totals come from the segments, and distinct paths from the distinct
    (segment, path) pairs mapped to their session.
+
+The requests are read once: everything after step 1 derives from one aggregate per
+(client, bucket, segment, path).
 """
 
 from __future__ import annotations
@@ -28,9 +31,14 @@ def sessionize(
     key: str = "ip_address",
     time_col: str = "instant",
     path_col: str = "path",
+    materialize: bool = True,
 ) -> DataFrame:
     """Sessions of ``requests`` (one row per request with ``key``, ``time_col`` and
-    ``path_col``): ``key, session_start, session_end, requests, distinct_paths``."""
+    ``path_col``): ``key, session_start, session_end, requests, distinct_paths``.
+
+    With ``materialize`` and a checkpoint folder set on the session, the per-segment
+    aggregate is checkpointed there (a Spark job runs at call time), so the requests
+    are scanned once for both the session totals and the distinct paths."""
     t = F.unix_seconds(F.col(time_col))
     rows = requests.select(
         F.col(key).alias("k"),
@@ -47,9 +55,16 @@ def sessionize(
         "seg",
         F.sum("new_seg").over(w_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
     )
-    segments = segmented.groupBy("k", "bucket", "seg").agg(
+    # Per (segment, path) counts and time bounds; the window's partitioning (client,
+    # bucket) already groups this aggregate, so it needs no further shuffle.
+    per_path = segmented.groupBy("k", "bucket", "seg", "p").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
     )
+    if materialize and requests.sparkSession.sparkContext.getCheckpointDir():
+        per_path = per_path.checkpoint()
+    segments = per_path.groupBy("k", "bucket", "seg").agg(
+        F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("n").alias("n")
+    )
     w_key = Window.partitionBy("k").orderBy("first_t", "bucket", "seg")
     prev_end = F.max("last_t").over(w_key.rowsBetween(Window.unboundedPreceding, -1))
     chained = segments.withColumn(
@@ -64,8 +79,7 @@ def sessionize(
     )
     seg_to_session = chained.select("k", "bucket", "seg", "session")
     paths = (
-        segmented.select("k", "bucket", "seg", "p")
-        .distinct()
+        per_path.select("k", "bucket", "seg", "p")
         .join(seg_to_session, ["k", "bucket", "seg"])
         .select("k", "session", "p")
         .distinct()
