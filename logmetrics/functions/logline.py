@@ -114,12 +114,12 @@ def _unicode_digits() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
-_DIGITS_FROM, _DIGITS_TO = _unicode_digits()
+NON_ASCII_DIGITS, NON_ASCII_DIGIT_VALUES = _unicode_digits()
 
 
 def ascii_digits(col: Column) -> Column:
     """Replace every Unicode decimal digit by its ASCII digit."""
-    return F.translate(col, _DIGITS_FROM, _DIGITS_TO)
+    return F.translate(col, NON_ASCII_DIGITS, NON_ASCII_DIGIT_VALUES)
 
 
 def timestamp_parts(ts: Column) -> Column:
