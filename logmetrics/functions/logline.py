@@ -18,13 +18,19 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace: the 29 characters that Python's str.isspace() accepts (ASCII controls
-# 9-13, the separators 0x1C-0x1F, space, NEL, NBSP and the Unicode space characters).
-WHITESPACE = (
+# Whitespace: the 29 characters that Python's str.isspace() accepts. Under the (?U)
+# flag (Unicode character classes), Java's \s is the Unicode White_Space set, and the
+# separators U+001C-U+001F complete it. The line and request patterns use (?U); testing
+# the class by property is about ten times faster than listing its ranges.
+UNICODE = "(?U)"
+WHITESPACE = "[\\s\\x1C-\\x1F]"
+NON_WHITESPACE = "[^\\s\\x1C-\\x1F]"
+# The same 29 characters listed, for the timestamp pattern: it must not use (?U),
+# whose Unicode case folding would let a month such as 'ſep' pass as 'sep'.
+WHITESPACE_LISTED = (
     "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A"
     "\\u2028\\u2029\\u202F\\u205F\\u3000]"
 )
-NON_WHITESPACE = WHITESPACE.replace("[", "[^", 1)
 DIGIT = "\\p{Nd}"
 
 W = WHITESPACE + "++"
@@ -44,7 +50,7 @@ LINE_FIELDS = (
 )
 
 LINE_PATTERN = (
-    f"^({T}){W}({T}){W}({T}){W}"
+    f"{UNICODE}^({T}){W}({T}){W}({T}){W}"
     f"\\[([^\\]]++)\\]{W}"
     f'"([^"]*+)"{W}'
     f"({DIGIT}{{3}}){W}"
@@ -94,7 +100,7 @@ MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"  # English month abbr
 TIMESTAMP_PATTERN = (
     f"^(3[01]|[12]{D}|0[1-9]|[1-9]| [1-9])/((?i:{MONTHS}))/({D}{{4}})"
     f":(2[0-3]|[01]{D}|{D}):([0-5]{D}|{D}):([0-5]{D}|{D})"
-    f"{WHITESPACE}+"
+    f"{WHITESPACE_LISTED}+"
     f"(Z|([+-])({D}{D})(:?)([0-5]{D})(?:\\10([0-5]{D})(?:\\.{D}{{1,6}})?)?)\\z"
 )
 # Positions in the array that timestamp_parts returns.
@@ -190,8 +196,8 @@ def instant_from_parts(tparts: Column, date: Column) -> Column:
     return F.timestamp_seconds(local - offset)
 
 
-_VERB = f"^{WHITESPACE}*+({T})"
-_PATH = f"^{WHITESPACE}*+{T}{W}({T})"
+_VERB = f"{UNICODE}^{WHITESPACE}*+({T})"
+_PATH = f"{UNICODE}^{WHITESPACE}*+{T}{W}({T})"
 
 
 def request_verb(request: Column) -> Column:

@@ -39,13 +39,19 @@ def spread_coarse_input(lines: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def partitioned_for_write(df: DataFrame, column: str, spread: bool) -> DataFrame:
-    """Hash-partition rows by their output partition column before a partitioned
-    write, so each output directory gets one file written by one task. Used for
-    small outputs (reports) and for spread small inputs; a large cleaned table keeps
-    its scan partitioning, and each task writes the few dates its objects hold."""
+    """Range-partition rows by their output partition column before a partitioned
+    write, so each output directory gets one file and the directories are written by
+    all task slots in parallel. Used for small outputs (reports) and spread small
+    inputs; a large cleaned table keeps its scan partitioning, and each task writes
+    the few dates its objects hold.
+
+    A range split with a fixed count is kept as is: a hash split on the same column
+    would be dropped where a window already hash-partitions by it, and adaptive
+    execution would then merge the small shuffle into one task writing every
+    directory in turn."""
     if not spread:
         return df
-    return df.repartition(_parallelism(df.sparkSession), column)
+    return df.repartitionByRange(_parallelism(df.sparkSession), column)
 
 
 def run_clean(

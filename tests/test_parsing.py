@@ -58,6 +58,10 @@ FIXTURE_LINES = [
      ["h", "GET", "/", "2023-10-10", "other", "200"]),
     ("Arabic-Indic digit where strptime wants ASCII", 'h - - [٣/Oct/2023:13:55:36 +0000] "GET / H" 200 1 "-" "x"',
      ["h", "GET", "/", "other", "other", "200"]),
+    ("long s in the month is not an English month", 'h - - [10/\u017fep/2023:13:55:36 +0000] "GET / H" 200 1 "-" "x"',
+     ["h", "GET", "/", "other", "other", "200"]),
+    ("Unicode spaces between fields", 'h\u3000-\u2003- [10/Oct/2023:13:55:36\u00a0+0000]\u205f"GET\u2028/b H" 200 1 "-" "x"',
+     ["h", "GET", "/b", "2023-10-10", "other", "200"]),
     ("NUL inside the agent", 'h - - [10/Oct/2023:13:55:36 +0000] "GET / H" 200 1 "-" "a\u0000Mobile"',
      ["h", "GET", "/", "2023-10-10", "mobile", "200"]),
     ("leading space", ' h - - [10/Oct/2023:13:55:36 +0000] "GET / H" 200 1 "-" "x"', None),
