@@ -43,6 +43,22 @@ def top_not_found_paths(logs: DataFrame, n: int = 5) -> DataFrame:
     return metrics.top_daily(missing, "path", n)
 
 
+def status_class(status):
+    """'2xx', '3xx', '4xx' or '5xx' by the first digit of a status, else 'other'."""
+    first = F.substring(status, 1, 1)
+    return F.when(first.isin("2", "3", "4", "5"), F.concat(first, F.lit("xx"))).otherwise(F.lit("other"))
+
+
+def top_paths_by_status_class(logs: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` most requested paths per day within each status class, to tell
+    popular pages (2xx) from redirects, broken links and failing endpoints."""
+    classed = logs.withColumn("status_class", status_class(F.col("status")))
+    daily = metrics.daily_counts(classed, ["status_class", "path"])
+    return metrics.top_n(daily, ["date", "status_class"], "path", n).select(
+        "date", "status_class", "path", "value", "rank"
+    )
+
+
 def top_ips_by_device(logs: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` busiest clients per day within each device class."""
     daily = metrics.daily_counts(logs, ["device", "ip_address"])

@@ -46,6 +46,26 @@ def top_user_agents_daily(lines: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def referrer_host(referrer):
+    """The lower-cased host of a URL referrer ('direct' for '-' or empty, 'other' for
+    a referrer that is not a URL with a scheme)."""
+    host = F.regexp_extract(referrer, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)
+    return (
+        F.when(referrer.isin("-", ""), F.lit("direct"))
+        .when(host != F.lit(""), F.lower(host))
+        .otherwise(F.lit("other"))
+    )
+
+
+def referrer_domains_daily(lines: DataFrame) -> DataFrame:
+    """Kept requests per written day and referring host: which sites, apps and
+    internal pages send traffic, with direct visits as their own row."""
+    kept = cleaning.kept_lines(lines)
+    return kept.groupBy("date", referrer_host(F.col("referrer")).alias("referrer_host")).agg(
+        F.count(F.lit(1)).alias("value")
+    )
+
+
 def server_daily_volume(lines: DataFrame, objects: DataFrame) -> DataFrame:
     """Kept requests per edge server and written day. Lines are counted per
     (object, day) before joining the listing, so the join sees one row per pair; a

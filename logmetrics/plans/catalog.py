@@ -224,6 +224,11 @@ def top_ips_rolling_30d(spark: SparkSession, data_dir: str, days: int = 30) -> D
     return metrics.top_rolling(_archive(spark, data_dir), "ip_address", 5, days)
 
 
+def top_paths_by_status_class_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most requested paths per day within each status class."""
+    return breakdowns.top_paths_by_status_class(_archive(spark, data_dir))
+
+
 def top_ips_by_device_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest clients per day and device class."""
     return breakdowns.top_ips_by_device(_archive(spark, data_dir))
@@ -270,6 +275,11 @@ def bytes_served_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_reports.bytes_served_daily(_lines(spark, data_dir))
 
 
+def referrer_domains_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept requests per written day and referring host."""
+    return line_reports.referrer_domains_daily(_lines(spark, data_dir))
+
+
 def hourly_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept requests per written day and hour."""
     return line_reports.hourly_request_counts(_lines(spark, data_dir))

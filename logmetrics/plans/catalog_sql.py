@@ -142,6 +142,17 @@ SELECT date, CAST(count(*) AS BIGINT) AS requests,
        CAST(count(*) FILTER (WHERE status LIKE '5%') AS DOUBLE) / count(*) AS server_error_share
 FROM user_logs_archive GROUP BY date"""
 
+# Five paths per day and status class.
+TOP_PATHS_BY_STATUS_CLASS_DAILY = """
+SELECT date, status_class, path, value, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, status_class ORDER BY value DESC, path) AS rank
+  FROM (SELECT date,
+               CASE WHEN substr(status, 1, 1) IN ('2', '3', '4', '5') THEN substr(status, 1, 1) || 'xx'
+                    ELSE 'other' END AS status_class,
+               path, CAST(count(*) AS BIGINT) AS value
+        FROM user_logs_archive GROUP BY 1, 2, 3)
+) WHERE rank <= 5"""
+
 # Etags stored under more than one key.
 REPEATED_LOG_OBJECTS = """
 SELECT etag, CAST(count(*) AS BIGINT) AS objects, list_sort(list(DISTINCT object_key)) AS keys
@@ -288,6 +299,15 @@ SELECT date, user_agent,
        CASE WHEN contains(lower(user_agent), 'mobile') THEN 'mobile' WHEN contains(lower(user_agent), 'tablet') THEN 'tablet'
             WHEN contains(lower(user_agent), 'web') THEN 'desktop' ELSE 'other' END AS device, value, rank
 FROM ({_top_daily("user_agent", _KEPT)})"""
+# Kept requests per day and referring host.
+REFERRER_DOMAINS_DAILY = f"""
+SELECT date,
+       CASE WHEN referrer IN ('-', '') THEN 'direct'
+            WHEN regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1) <> ''
+            THEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1))
+            ELSE 'other' END AS referrer_host,
+       CAST(count(*) AS BIGINT) AS value
+FROM {_KEPT} GROUP BY 1, 2"""
 # Kept requests per edge server and day.
 SERVER_DAILY_VOLUME = f"""
 SELECT o.server, k.date, CAST(count(*) AS BIGINT) AS value
@@ -382,6 +402,8 @@ ORACLE_SQL = {
     "human_top_ips_daily": HUMAN_TOP_IPS_DAILY,
     "bot_traffic_share_daily": BOT_TRAFFIC_SHARE_DAILY,
     "top_ips_by_device_daily": TOP_IPS_BY_DEVICE_DAILY,
+    "top_paths_by_status_class_daily": TOP_PATHS_BY_STATUS_CLASS_DAILY,
+    "referrer_domains_daily": REFERRER_DOMAINS_DAILY,
     "status_counts_daily": STATUS_COUNTS_DAILY,
     "verb_counts_daily": VERB_COUNTS_DAILY,
     "error_share_daily": ERROR_SHARE_DAILY,
