@@ -5,15 +5,16 @@ A window over all of one client's requests would put a crawler's whole history i
 one task. Instead the time axis is cut into buckets (one day by default):
 
 1. within each (client, bucket) the requests are split into segments by the gap rule,
-   in parallel across buckets;
+   in parallel across buckets, and folded to one row per (segment, path) with its
+   first and last second and its request count (``segment_paths``);
 2. segments (at most a few per client and bucket) are chained per client: a segment
    starts a new session when its first request comes more than ``gap`` after the
    previous segment's last;
 3. session totals come from the segments, and distinct paths from the distinct
-   (segment, path) pairs mapped to their session.
+   (segment, path) rows mapped to their session (``sessions_from_segments``).
 
-The requests are read once: everything after step 1 derives from one aggregate per
-(client, bucket, segment, path).
+Step 1 is also the state a stream keeps: a micro-batch only re-splits the
+(client, bucket) pairs it touched and re-chains the compact segment rows.
 """
 
 from __future__ import annotations
@@ -22,30 +23,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_DDL = "ip_address STRING, session_start TIMESTAMP, session_end TIMESTAMP, requests BIGINT, distinct_paths BIGINT"
+# One row per (client, bucket, segment, path): seconds of its first and last request
+# and the number of requests.
+SEGMENT_PATHS_DDL = "k STRING, bucket BIGINT, seg BIGINT, p STRING, first_t BIGINT, last_t BIGINT, n BIGINT"
+DAY_SECONDS = 24 * 3600
 
 
-def sessionize(
+def request_rows(
     requests: DataFrame,
-    gap_seconds: int = 30 * 60,
-    bucket_seconds: int = 24 * 3600,
+    bucket_seconds: int = DAY_SECONDS,
     key: str = "ip_address",
     time_col: str = "instant",
     path_col: str = "path",
-    materialize: bool = True,
 ) -> DataFrame:
-    """Sessions of ``requests`` (one row per request with ``key``, ``time_col`` and
-    ``path_col``): ``key, session_start, session_end, requests, distinct_paths``.
-
-    With ``materialize`` and a checkpoint folder set on the session, the per-segment
-    aggregate is checkpointed there (a Spark job runs at call time), so the requests
-    are scanned once for both the session totals and the distinct paths."""
+    """Requests as ``k, t`` (UTC seconds), ``bucket`` and ``p``."""
     t = F.unix_seconds(F.col(time_col))
-    rows = requests.select(
+    return requests.select(
         F.col(key).alias("k"),
         t.alias("t"),
-        F.floor(t / F.lit(bucket_seconds)).alias("bucket"),
+        F.floor(t / F.lit(bucket_seconds)).cast("long").alias("bucket"),
         F.col(path_col).alias("p"),
     )
+
+
+def segment_paths(rows: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """Split each (client, bucket)'s requests into segments by the gap rule and fold
+    them to one row per (segment, path). The window's partitioning (client, bucket)
+    already groups the aggregate, so no further shuffle is needed."""
     w_bucket = Window.partitionBy("k", "bucket").orderBy("t")
     prev = F.lag("t").over(w_bucket)
     starts = rows.withColumn(
@@ -53,15 +57,16 @@ def sessionize(
     )
     segmented = starts.withColumn(
         "seg",
-        F.sum("new_seg").over(w_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.sum("new_seg").over(w_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
     )
-    # Per (segment, path) counts and time bounds; the window's partitioning (client,
-    # bucket) already groups this aggregate, so it needs no further shuffle.
-    per_path = segmented.groupBy("k", "bucket", "seg", "p").agg(
+    return segmented.groupBy("k", "bucket", "seg", "p").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
     )
-    if materialize and requests.sparkSession.sparkContext.getCheckpointDir():
-        per_path = per_path.checkpoint()
+
+
+def sessions_from_segments(per_path: DataFrame, gap_seconds: int = 30 * 60, key: str = "ip_address") -> DataFrame:
+    """Chain segments into sessions: ``key, session_start, session_end, requests,
+    distinct_paths``."""
     segments = per_path.groupBy("k", "bucket", "seg").agg(
         F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"), F.sum("n").alias("n")
     )
@@ -93,3 +98,25 @@ def sessionize(
         F.col("requests").cast("long").alias("requests"),
         F.col("distinct_paths").cast("long").alias("distinct_paths"),
     )
+
+
+def sessionize(
+    requests: DataFrame,
+    gap_seconds: int = 30 * 60,
+    bucket_seconds: int = DAY_SECONDS,
+    key: str = "ip_address",
+    time_col: str = "instant",
+    path_col: str = "path",
+    materialize: bool = True,
+) -> DataFrame:
+    """Sessions of ``requests`` (one row per request with ``key``, ``time_col`` and
+    ``path_col``): ``key, session_start, session_end, requests, distinct_paths``.
+
+    With ``materialize`` and a checkpoint folder set on the session, the per-segment
+    aggregate is checkpointed there (a Spark job runs at call time), so the requests
+    are scanned once for both the session totals and the distinct paths."""
+    rows = request_rows(requests, bucket_seconds, key, time_col, path_col)
+    per_path = segment_paths(rows, gap_seconds)
+    if materialize and requests.sparkSession.sparkContext.getCheckpointDir():
+        per_path = per_path.checkpoint()
+    return sessions_from_segments(per_path, gap_seconds, key)

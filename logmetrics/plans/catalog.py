@@ -480,7 +480,7 @@ def streaming_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30
     """Client sessions maintained as lines arrive."""
     root = workspace.fresh_dir(spark, "stream_sessions")
     q = stream_jobs.start_sessions(
-        _stream(spark, data_dir), f"{root}/requests", f"{root}/sessions", f"{root}/checkpoint", gap_minutes * 60
+        _stream(spark, data_dir), f"{root}/state", f"{root}/sessions", f"{root}/checkpoint", gap_minutes * 60
     )
     stream_jobs.run_to_end(q)
     return stream_jobs.read_sessions(spark, f"{root}/sessions")
