@@ -445,9 +445,7 @@ def streaming_daily_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_top_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest clients of each written day, maintained as lines arrive."""
     root = workspace.fresh_dir(spark, "stream_top_ips")
-    q = stream_jobs.start_top_ips_daily(
-        _stream(spark, data_dir), f"{root}/counts", f"{root}/top", f"{root}/checkpoint"
-    )
+    q = stream_jobs.start_top_ips_daily(_stream(spark, data_dir), f"{root}/top", f"{root}/checkpoint")
     stream_jobs.run_to_end(q)
     return stream_jobs.read_top_ips_daily(spark, f"{root}/top")
 
