@@ -58,6 +58,7 @@ def test_read_gzip_logs_from_files(spark, scratch):
 
     root = scratch
     os.makedirs(f"{root}/sub")
+    # made-up file content with mixed line endings and an invalid UTF-8 byte
     body = "line one\r\nline two\n\nlast\xff".encode("latin-1")
     for name in ("b.gz", "sub/c.gz", "_d.gz", ".e.gz", "f.GZ"):
         with gzip.open(f"{root}/{name}", "wb") as fh:

@@ -1,14 +1,12 @@
 """Model queries: held-out quality of the bot classifier, the reports built on it,
 client clusters, and the forecast against a direct least-squares fit."""
 
-import datetime as dt
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logmetrics.operators import bots, cleaning, forecast, metrics
+from logmetrics.operators import cleaning, forecast, metrics
 from logmetrics.plans import catalog
 from logmetrics.sources import tables
 

@@ -1,15 +1,13 @@
-import json
 from collections import Counter
-from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from logmetrics.functions import logline as L
 from logmetrics.operators import cleaning
 
+# Log lines made up for this test, many of them deliberately malformed.
 FIXTURE_LINES = [
     # (case, line, expected user_logs record before the invalid-row filter, or None)
     ("basic", '1.2.3.4 - bob [10/Oct/2023:13:55:36 +0000] "GET /a?x=1 HTTP/1.1" 200 512 "-" "AppleWebKit/537"',
