@@ -141,3 +141,20 @@ def test_refresh_and_backfill_equal_full_run_on_their_periods(spark, sf001, scra
     back = metrics.union_reports(maintenance.backfill_reports(spark, merged, start, end, f"{scratch}/r"))
     expect = full.where(F.col("period").between(start, end))
     assert compare.spark_rows(back)[1] == compare.spark_rows(expect)[1]
+
+
+def test_command_line_runs_both_jobs(spark, scratch):
+    from logmetrics.__main__ import main
+
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/a.log", "w") as fh:
+        # made-up access log lines; the second one is malformed on purpose
+        fh.write('1.2.3.4 - - [10/Oct/2023:13:55:36 +0000] "GET /a HTTP/1.1" 200 5 "-" "iPhone Mobile"\n')
+        fh.write("not a log line\n")
+    assert main(["all", f"{scratch}/raw", f"{scratch}/clean", f"{scratch}/reports"]) == 0
+    logs = jobs.read_user_logs(spark, f"{scratch}/clean").collect()
+    assert [tuple(r) for r in logs] == [("1.2.3.4", "GET", "/a", "2023-10-10", "mobile", "200")]
+    reports = jobs.read_reports(spark, f"{scratch}/reports")
+    assert reports["top_ips_weekly"].count() == 7
+    with pytest.raises(SystemExit):
+        main(["clean", f"{scratch}/raw"])
