@@ -10,6 +10,7 @@ tables as one uninterrupted run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
 
 def run_incremental_clean(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | Callable[[list[str]], DataFrame],
     objects: DataFrame,
     table_path: str,
     progress_path: str,
@@ -61,6 +62,13 @@ def run_incremental_clean(
     stopped before recording leaves an uncommitted batch that readers ignore and the
     next run with the same range rewrites. Returns the batch name, or None when there
     is nothing new.
+
+    ``lines`` is either a table of raw lines with their object key in ``file`` (the
+    selected objects are picked from it by a semi-join), or a function that reads
+    the given object keys, such as ``lambda keys: storage.read_object_lines(spark,
+    root, keys)``; then only the new objects are read, which is what keeps each run
+    proportional to the new data rather than to the whole log history. The list of
+    keys of one increment goes through the driver, as any file listing does.
     """
     progress = read_progress(spark, progress_path)
     mark = progress.agg(F.max("until_us")).collect()[0][0]
@@ -79,7 +87,11 @@ def run_incremental_clean(
     done = progress.select("object_key")
     selected = objects.where(cond).select("object_key").join(done, "object_key", "left_anti")
     batch = f"{lo if lo is not None else 'start'}-{hi}"
-    new_lines = lines.join(selected.withColumnRenamed("object_key", "file"), "file", "left_semi")
+    if callable(lines):
+        keys = [r[0] for r in selected.collect()]
+        new_lines = lines(keys) if keys else spark.createDataFrame([], "file STRING, value STRING")
+    else:
+        new_lines = lines.join(selected.withColumnRenamed("object_key", "file"), "file", "left_semi")
     rows = cleaning.clean_lines(new_lines).withColumn(BATCH_COL, F.lit(batch))
     storage.write_table(rows, table_path, ["date", BATCH_COL], fmt, mode="overwrite", dynamic=True)
     record = selected.select(

@@ -38,6 +38,15 @@ def read_gzip_logs(spark: SparkSession, prefix: str) -> DataFrame:
     return lines.select("file", F.row_number().over(w).cast("long").alias("line_no"), "value")
 
 
+def read_object_lines(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Lines of the given objects (keys relative to ``root``) as ``file, value``, with
+    ``file`` the key as listed; '.gz' objects are decompressed."""
+    base = root.rstrip("/")
+    paths = [f"{base}/{k}" for k in keys]
+    rel = F.substring(F.col("_metadata.file_path"), F.locate(base, F.col("_metadata.file_path")) + len(base) + 1, 1 << 20)
+    return spark.read.schema(LINE_DDL).text(paths).select(rel.alias("file"), "value")
+
+
 def read_table(spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet") -> DataFrame:
     """Load a stored (partitioned) table with a fixed schema and its column order.
 

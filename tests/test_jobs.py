@@ -158,3 +158,36 @@ def test_command_line_runs_both_jobs(spark, scratch):
     assert reports["top_ips_weekly"].count() == 7
     with pytest.raises(SystemExit):
         main(["clean", f"{scratch}/raw"])
+
+
+def test_incremental_clean_reads_only_new_objects(spark, scratch):
+    import datetime as dt
+    import gzip
+
+    root = f"{scratch}/logs"
+    os.makedirs(f"{root}/2024/03/01")
+    # made-up objects: two hours of one server, uploaded an hour apart
+    bodies = {
+        "2024/03/01/access-20240301T00.log.gz": '1.1.1.1 - - [01/Mar/2024:00:10:00 +0000] "GET /a H" 200 1 "-" "x"\n',
+        "2024/03/01/access-20240301T01.log.gz": '2.2.2.2 - - [01/Mar/2024:01:10:00 +0000] "GET /b H" 200 1 "-" "x"\nbad\n',
+    }
+    for key, body in bodies.items():
+        with gzip.open(f"{root}/{key}", "wt") as fh:
+            fh.write(body)
+    listing = spark.createDataFrame(
+        [(k, "s", 1, dt.datetime(2024, 3, 1, i + 1, 5, tzinfo=dt.timezone.utc), str(i)) for i, k in enumerate(bodies)],
+        tables.TABLE_DDL["log_objects"],
+    )
+    def reader(keys):
+        return storage.read_object_lines(spark, root, keys)
+
+    t, p = f"{scratch}/t", f"{scratch}/p"
+    first = maintenance.run_incremental_clean(
+        spark, reader, listing, t, p, until=dt.datetime(2024, 3, 1, 1, 30, tzinfo=dt.timezone.utc)
+    )
+    assert first is not None
+    assert [r.ip_address for r in maintenance.read_incremental_table(spark, t, p).collect()] == ["1.1.1.1"]
+    maintenance.run_incremental_clean(spark, reader, listing, t, p)
+    got = sorted(r.ip_address for r in maintenance.read_incremental_table(spark, t, p).collect())
+    assert got == ["1.1.1.1", "2.2.2.2"]
+    assert maintenance.run_incremental_clean(spark, reader, listing, t, p) is None
