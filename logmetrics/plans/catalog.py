@@ -33,8 +33,9 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw line with ``matched`` and its nine combined-layout fields."""
-    return cleaning.parse_lines(_lines(spark, data_dir))
+    """Every raw line's position with ``matched`` and its nine combined-layout fields."""
+    parsed = cleaning.parse_lines(_lines(spark, data_dir))
+    return parsed.select("file", "line_no", "matched", *L.LINE_FIELDS)
 
 
 def log_date(spark: SparkSession, data_dir: str) -> DataFrame:

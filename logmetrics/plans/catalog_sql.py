@@ -269,7 +269,7 @@ _CLEAN_COLUMNS = "client AS ip_address, http_verb, path, date, device, status"
 
 # Each raw line with its nine fields.
 PARSE_ACCESS_LINES = f"""
-SELECT file, line_no, value, matched, client, identity, "user", timestamp, request, status, size, referrer, user_agent
+SELECT file, line_no, matched, client, identity, "user", timestamp, request, status, size, referrer, user_agent
 FROM {LINES_DATED}"""
 # Matched lines: timestamp and written day; request parts; device class.
 LOG_DATE = f"SELECT file, line_no, timestamp AS log_timestamp, date FROM {LINES_DATED} WHERE matched"
