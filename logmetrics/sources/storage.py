@@ -6,7 +6,7 @@ Parquet is the default table format; ``fmt`` passes any other format Spark knows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,23 +19,43 @@ def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(LINE_DDL).text(path)
 
 
+def _number_lines(batches):
+    """Number each file's lines from 1 within one task's stream of rows: the rows of
+    an unsplittable object arrive contiguously and in file order, so a running
+    counter per file is exact. Counters persist across the task's Arrow batches.
+    Line text travels as bytes and is never decoded here."""
+    import pandas as pd
+
+    seen: dict[str, int] = {}
+    for pdf in batches:
+        if pdf.empty:
+            yield pdf.assign(line_no=pd.Series(dtype="int64"))[["file", "line_no", "value"]]
+            continue
+        start = pdf["file"].map(seen).fillna(0).astype("int64")
+        line_no = pdf.groupby("file", sort=False).cumcount().astype("int64") + 1 + start
+        counts = pdf.groupby("file", sort=False).size()
+        for f, c in counts.items():
+            seen[f] = seen.get(f, 0) + int(c)
+        yield pd.DataFrame({"file": pdf["file"], "line_no": line_no, "value": pdf["value"]})
+
+
 def read_gzip_logs(spark: SparkSession, prefix: str) -> DataFrame:
     """Every visible ``.gz`` object under ``prefix``, at any depth, as
     ``file, line_no, value``.
 
     Spark lists the prefix recursively and skips names starting with '_' or '.'; the
     '.gz' suffix test is case-sensitive. A gzip object cannot be split, so one task
-    reads each object front to back; ``line_no`` numbers its lines from 1 in that
-    order with a window per object (bounded by the size of one object).
+    reads each object front to back, and ``line_no`` is numbered inside that task
+    with no shuffle.
     """
     lines = (
         spark.read.schema(LINE_DDL)
         .options(pathGlobFilter="*.gz", recursiveFileLookup="true")
         .text(prefix)
-        .select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_pos"), "value")
+        .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
     )
-    w = Window.partitionBy("file").orderBy("_pos")
-    return lines.select("file", F.row_number().over(w).cast("long").alias("line_no"), "value")
+    numbered = lines.mapInPandas(_number_lines, "file STRING, line_no BIGINT, value BINARY")
+    return numbered.select("file", "line_no", F.col("value").cast("string").alias("value"))
 
 
 def read_object_lines(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:

@@ -191,3 +191,16 @@ def test_incremental_clean_reads_only_new_objects(spark, scratch):
     got = sorted(r.ip_address for r in maintenance.read_incremental_table(spark, t, p).collect())
     assert got == ["1.1.1.1", "2.2.2.2"]
     assert maintenance.run_incremental_clean(spark, reader, listing, t, p) is None
+
+
+def test_gzip_line_numbers_follow_file_order_across_batches(spark, scratch):
+    import gzip
+
+    for name, n in (("big.gz", 25000), ("small1.gz", 3), ("small2.gz", 7)):
+        with gzip.open(f"{scratch}/{name}", "wt") as fh:
+            fh.write("".join(f"{name} line {i}\n" for i in range(1, n + 1)))
+    rows = storage.read_gzip_logs(spark, scratch).collect()
+    assert len(rows) == 25010
+    for r in rows:
+        name = os.path.basename(r.file)
+        assert r.value == f"{name} line {r.line_no}"
