@@ -36,6 +36,9 @@ DIGIT = "\\p{Nd}"
 W = WHITESPACE + "++"
 T = NON_WHITESPACE + "++"
 
+# The shop's own origin: referrers under it are internal navigation.
+SITE_ORIGIN = "https://www.shop.example.com"
+
 # The nine fields of the combined log layout, in line order.
 LINE_FIELDS = (
     "client",

@@ -95,7 +95,7 @@ def client_profiles(lines: DataFrame) -> DataFrame:
         _share(status.startswith("4")).alias("share_4xx"),
         _share(status.startswith("5")).alias("share_5xx"),
         _share(F.col("referrer").isin("-", "")).alias("share_no_referrer"),
-        _share(F.col("referrer").startswith("https://www.shop.example.com/")).alias("share_internal_referrer"),
+        _share(F.col("referrer").startswith(L.SITE_ORIGIN + "/")).alias("share_internal_referrer"),
         _share(automation).alias("share_automation_agent"),
         _share(F.upper(verb) != "GET").alias("share_not_get"),
         _share(path.rlike("\\.(webp|png|jpg|jpeg|gif|css|js|ico|svg)$")).alias("share_static"),

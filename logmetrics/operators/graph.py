@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logmetrics.functions import logline as L
 from logmetrics.operators import cleaning
 
-ORIGIN = "https://www.shop.example.com"
+ORIGIN = L.SITE_ORIGIN
 
 
 def referrer_edges(lines: DataFrame, origin: str = ORIGIN) -> DataFrame:
@@ -95,7 +95,9 @@ def connected_components(edges: DataFrame, max_iter: int = 10000) -> DataFrame:
     component is named by its smallest path in code-point order.
 
     Min-label propagation: every node repeatedly takes the smallest label among
-    itself and its neighbours until no label changes.
+    itself and its neighbours until no label changes (as many rounds as the longest
+    shortest path). ``max_iter`` only guards against a runaway loop: reaching it
+    raises rather than returning labels that have not settled.
     """
     und = (
         edges.select("src", "dst")
@@ -121,6 +123,9 @@ def connected_components(edges: DataFrame, max_iter: int = 10000) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        und.unpersist()
+        raise RuntimeError(f"component labels still changing after {max_iter} rounds")
     und.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
