@@ -2,7 +2,8 @@
 without a request.
 
 A window over all of one client's requests would put a crawler's whole history in
-one task. Instead the time axis is cut into buckets (one day by default):
+one task. Instead the time axis is cut into buckets (one hour by default, so the
+largest task holds one client-hour; the result does not depend on the bucket size):
 
 1. within each (client, bucket) the requests are split into segments by the gap rule,
    in parallel across buckets, and folded to one row per (segment, path) with its
@@ -26,12 +27,12 @@ SESSION_DDL = "ip_address STRING, session_start TIMESTAMP, session_end TIMESTAMP
 # One row per (client, bucket, segment, path): seconds of its first and last request
 # and the number of requests.
 SEGMENT_PATHS_DDL = "k STRING, bucket BIGINT, seg BIGINT, p STRING, first_t BIGINT, last_t BIGINT, n BIGINT"
-DAY_SECONDS = 24 * 3600
+HOUR_SECONDS = 3600
 
 
 def request_rows(
     requests: DataFrame,
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = HOUR_SECONDS,
     key: str = "ip_address",
     time_col: str = "instant",
     path_col: str = "path",
@@ -103,7 +104,7 @@ def sessions_from_segments(per_path: DataFrame, gap_seconds: int = 30 * 60, key:
 def sessionize(
     requests: DataFrame,
     gap_seconds: int = 30 * 60,
-    bucket_seconds: int = DAY_SECONDS,
+    bucket_seconds: int = HOUR_SECONDS,
     key: str = "ip_address",
     time_col: str = "instant",
     path_col: str = "path",
