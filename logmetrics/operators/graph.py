@@ -2,10 +2,11 @@
 connected components computed by iterating DataFrame joins.
 
 Nodes are paths; an edge u -> v with weight w counts the kept requests for v whose
-referrer is the site's origin followed by u. Each iteration joins the edge table
-(cached, hash-partitioned by source) with the current node values; the values are
-checkpointed to the session's checkpoint folder every iteration, so the lineage stays
-one step long and a lost executor costs one step, not the whole computation.
+referrer is the site's origin followed by u. Each PageRank iteration joins the edge
+table (cached, hash-partitioned by source) with the current node values; values and
+component edge lists are checkpointed to the session's checkpoint folder every round,
+so the lineage stays one step long and a lost executor costs one step, not the whole
+computation.
 """
 
 from __future__ import annotations
@@ -90,43 +91,61 @@ def page_rank(
     return ranks.select(F.col("node").alias("path"), F.col("r").alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 10000) -> DataFrame:
+def _undirected(pairs: DataFrame) -> DataFrame:
+    """Distinct undirected edges ``a < b`` (self-loops dropped)."""
+    return (
+        pairs.where(F.col("a") != F.col("b"))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+    )
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
+    d = _both_ways(edges)
+    smallest = d.groupBy("u").agg(F.least(F.min("v"), F.min("u")).alias("m"))
+    return _undirected(d.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and its smaller neighbours to the smallest of them."""
+    d = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = d.groupBy("u").agg(F.min("v").alias("m"))
+    spokes = d.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _undirected(spokes.union(smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+
+
+def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """Connected components of the undirected graph (``path, component, size``); a
     component is named by its smallest path in code-point order.
 
-    Min-label propagation: every node repeatedly takes the smallest label among
-    itself and its neighbours until no label changes (as many rounds as the longest
-    shortest path). ``max_iter`` only guards against a runaway loop: reaching it
-    raises rather than returning labels that have not settled.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every
+    component into a star around its smallest node in O(log^2 n) rounds, however long
+    its paths; each round is a few aggregations and joins over the edge list, which
+    is checkpointed. A star's high-degree centre is only ever a grouping key with a
+    partial minimum, never a collected list. ``max_iter`` guards against a runaway
+    loop: reaching it raises rather than returning an unsettled labelling.
     """
-    und = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .repartition("src")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    labels = graph_nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
+    nodes = graph_nodes(edges)
+    current = _undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
     for _ in range(max_iter):
-        offers = (
-            und.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy("dst")
-            .agg(F.min("label").alias("offer"))
-        )
-        new = (
-            labels.join(offers, labels.node == offers.dst, "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).count()
-        labels = new
+        nxt = _small_star(_large_star(current)).checkpoint()
+        changed = nxt.exceptAll(current).count() + current.exceptAll(nxt).count()
+        current = nxt
         if changed == 0:
             break
     else:
-        und.unpersist()
-        raise RuntimeError(f"component labels still changing after {max_iter} rounds")
-    und.unpersist()
+        raise RuntimeError(f"component stars still changing after {max_iter} rounds")
+    centre = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
+    labels = nodes.join(centre, nodes.node == centre.u, "left").select(
+        "node", F.least("node", F.coalesce("m", "node")).alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("path"), F.col("label").alias("component"), F.col("size").cast("long").alias("size")

@@ -56,3 +56,20 @@ def test_components_match_union_find(spark, sf001):
     expected = {v: (min(g), len(g)) for g in groups.values() for v in g}
     got = {r.path: (r.component, r.size) for r in graph.connected_components(e).collect()}
     assert got == expected
+
+
+def test_components_of_long_chains_and_self_loops(spark):
+    import random
+
+    # made-up graph: a 400-node chain with shuffled names, a small cycle, a self-loop
+    rng = random.Random(5)
+    names = [f"/p{i:04d}" for i in range(400)]
+    rng.shuffle(names)
+    rows = [(names[i], names[i + 1], 1) for i in range(399)]
+    rows += [("/x", "/y", 2), ("/y", "/z", 1), ("/z", "/x", 1), ("/solo", "/solo", 3)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight long")
+    got = {r.path: (r.component, r.size) for r in graph.connected_components(edges).collect()}
+    assert got["/solo"] == ("/solo", 1)
+    assert all(got[v] == ("/x", 3) for v in ("/x", "/y", "/z"))
+    assert all(got[v] == (min(names), 400) for v in names)
+    assert len(got) == 404
