@@ -149,17 +149,17 @@ def date_from_parts(tparts: Column) -> Column:
     impossible day, year 0000 or an offset of 24 hours or more."""
     ok = (
         (F.size(tparts) == 12)
-        & (ascii_digits(tparts[TS_YEAR]) != F.lit("0000"))
+        & (ascii_digits(F.get(tparts, TS_YEAR)) != F.lit("0000"))
         & (
-            (tparts[TS_OFFSET] == F.lit("Z"))
-            | (_int(tparts[TS_OFF_HOURS]) < F.lit(24))
+            (F.get(tparts, TS_OFFSET) == F.lit("Z"))
+            | (_int(F.get(tparts, TS_OFF_HOURS)) < F.lit(24))
         )
     )
     text = F.concat_ws(
         "/",
-        F.trim(ascii_digits(tparts[TS_DAY])),
-        tparts[TS_MONTH],
-        ascii_digits(tparts[TS_YEAR]),
+        F.trim(ascii_digits(F.get(tparts, TS_DAY))),
+        F.get(tparts, TS_MONTH),
+        ascii_digits(F.get(tparts, TS_YEAR)),
     )
     return F.when(ok, F.try_to_date(text, "d/MMM/yyyy"))
 
@@ -176,7 +176,7 @@ def log_date(ts: Column) -> Column:
 
 def hour_from_parts(tparts: Column) -> Column:
     """The written hour of day (0-23) of a split timestamp."""
-    return _int(tparts[TS_HOUR])
+    return _int(F.get(tparts, TS_HOUR))
 
 
 def instant_from_parts(tparts: Column, date: Column) -> Column:
@@ -184,19 +184,19 @@ def instant_from_parts(tparts: Column, date: Column) -> Column:
     offset, to the second. ``date`` is ``date_from_parts`` of the same parts."""
     local = (
         F.unix_date(date).cast("long") * F.lit(86400)
-        + _int(tparts[TS_HOUR]) * F.lit(3600)
-        + _int(tparts[TS_MINUTE]) * F.lit(60)
-        + _int(tparts[TS_SECOND])
+        + _int(F.get(tparts, TS_HOUR)) * F.lit(3600)
+        + _int(F.get(tparts, TS_MINUTE)) * F.lit(60)
+        + _int(F.get(tparts, TS_SECOND))
     )
-    offset = F.when(tparts[TS_OFFSET] == F.lit("Z"), F.lit(0)).otherwise(
+    offset = F.when(F.get(tparts, TS_OFFSET) == F.lit("Z"), F.lit(0)).otherwise(
         (
-            _int(tparts[TS_OFF_HOURS]) * F.lit(3600)
-            + _int(tparts[TS_OFF_MINUTES]) * F.lit(60)
-            + F.coalesce(_int(F.nullif(tparts[TS_OFF_SECONDS], F.lit(""))), F.lit(0))
+            _int(F.get(tparts, TS_OFF_HOURS)) * F.lit(3600)
+            + _int(F.get(tparts, TS_OFF_MINUTES)) * F.lit(60)
+            + F.coalesce(_int(F.nullif(F.get(tparts, TS_OFF_SECONDS), F.lit(""))), F.lit(0))
         )
-        * F.when(tparts[TS_SIGN] == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+        * F.when(F.get(tparts, TS_SIGN) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
     )
-    return F.timestamp_seconds(local - offset)
+    return F.when(date.isNotNull(), F.timestamp_seconds(local - offset))
 
 
 _VERB = f"{UNICODE}^{WHITESPACE}*+({T})"

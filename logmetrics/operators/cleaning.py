@@ -40,7 +40,7 @@ def parse_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     df = _once(lines, L.line_parts(F.col(col)), _PARTS)
     parts = F.col(_PARTS)
     matched = L.parts_matched(parts)
-    fields = [F.when(matched, parts[i]).alias(name) for i, name in enumerate(L.LINE_FIELDS)]
+    fields = [F.when(matched, F.get(parts, i)).alias(name) for i, name in enumerate(L.LINE_FIELDS)]
     return df.select(*[F.col(c) for c in lines.columns], matched.alias("matched"), *fields)
 
 
