@@ -109,44 +109,54 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the smallest node of u's neighbourhood."""
     d = _both_ways(edges)
-    smallest = d.groupBy("u").agg(F.least(F.min("v"), F.min("u")).alias("m"))
+    smallest = d.groupBy("u").agg(F.least(F.min("v"), F.min("u")).alias("m")).checkpoint()
     return _undirected(d.where(F.col("v") > F.col("u")).join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the smallest of them."""
-    d = _both_ways(edges).where(F.col("v") < F.col("u"))
-    smallest = d.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = d.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return _undirected(spokes.union(smallest.select(F.col("u").alias("a"), F.col("m").alias("b"))))
+    """Connect u and its smaller neighbours to the smallest of them. An edge ``a < b``
+    makes a the smaller neighbour of b."""
+    smallest = edges.groupBy("b").agg(F.min("a").alias("m")).checkpoint()
+    spokes = edges.join(smallest, "b").select("a", F.col("m").alias("b"))
+    return _undirected(spokes.union(smallest.select(F.col("b").alias("a"), F.col("m").alias("b"))))
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal for equal edge sets."""
+    h = F.xxhash64("a", "b").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(h)).collect()[0])
 
 
 def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """Connected components of the undirected graph (``path, component, size``); a
-    component is named by its smallest path in code-point order.
+    component is named by its smallest node (strings in code-point order).
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every
     component into a star around its smallest node in O(log^2 n) rounds, however long
-    its paths; each round is a few aggregations and joins over the edge list, which
-    is checkpointed. A star's high-degree centre is only ever a grouping key with a
-    partial minimum, never a collected list. ``max_iter`` guards against a runaway
-    loop: reaching it raises rather than returning an unsettled labelling.
+    its paths; each round is a few aggregations and joins over the edge list. The
+    centre of a large component is a join key of nearly all its edges. The smallest
+    neighbours are therefore checkpointed before each join, so both sides reach it by
+    a plain shuffle and adaptive execution can split the centre's edges over tasks.
+    ``max_iter`` guards against a runaway loop: reaching it raises rather than
+    returning an unsettled labelling.
     """
-    nodes = graph_nodes(edges)
     current = _undirected(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))).checkpoint()
+    before = _signature(current)
     for _ in range(max_iter):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).count() + current.exceptAll(nxt).count()
-        current = nxt
-        if changed == 0:
+        if not before[0]:
             break
+        current = _small_star(_large_star(current)).checkpoint()
+        after = _signature(current)
+        if after == before:
+            break
+        before = after
     else:
         raise RuntimeError(f"component stars still changing after {max_iter} rounds")
-    centre = _both_ways(current).groupBy("u").agg(F.min("v").alias("m"))
-    labels = nodes.join(centre, nodes.node == centre.u, "left").select(
-        "node", F.least("node", F.coalesce("m", "node")).alias("label")
-    )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    nodes = graph_nodes(edges)
+    labels = nodes.join(current, nodes.node == current.b, "left").select(
+        "node", F.coalesce("a", "node").alias("label")
+    ).checkpoint()
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return labels.join(sizes, "label").select(
         F.col("node").alias("path"), F.col("label").alias("component"), F.col("size").cast("long").alias("size")
     )
