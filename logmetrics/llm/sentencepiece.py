@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_WORDS = 300_000
-TEXTS_AT_ONCE = 2000
+CACHED_WORDS = 250_000
+TEXTS_AT_ONCE = 500
 #: Words of one length that advance together, and slots of remembered piece pairs.
 WORDS_AT_ONCE = 4096
 PAIR_SLOTS = 1 << 18

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 FILE_DDL = "doc_id long, token_ids array<int>, offset long"
 END_ID = 2
 #: Words whose token ids a task remembers.
-CACHED_WORDS = 600_000
-TEXTS_AT_ONCE = 2000
+CACHED_WORDS = 250_000
+TEXTS_AT_ONCE = 500
 
 
 def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str]], list[bytes]]:

@@ -27,8 +27,8 @@ SAMPLE_DOCS, SAMPLE_CHARS = 1000, 20_000
 THRESHOLD = 0.7
 WINDOW = 12
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 17, 6, (3, 4, 5)
-CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 2000
+CACHED_WORDS = 250_000
+TEXTS_AT_ONCE = 500
 WORDS = re.compile(r"\w+")
 
 
