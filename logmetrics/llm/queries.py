@@ -93,8 +93,6 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sentencepiece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to the same text."""
-    model = tokenizer_path("piece_bpe_32k.model")
-    docs = table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("text").alias("encoded"))
-    tokens = sentencepiece.encode_documents(docs, model, "encoded")
-    decoded = sentencepiece.decode_documents(tokens, model, text="decoded")
-    return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", (F.col("decoded") == F.col("text")).alias("same_text"))
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    tokens = sentencepiece.encode_documents(docs, tokenizer_path("piece_bpe_32k.model"), verified="same_text")
+    return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "same_text")

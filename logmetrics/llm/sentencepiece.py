@@ -233,19 +233,27 @@ class PieceModel:
         return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").replace(SPACE, " ")[1:]
 
 
-def encode_documents(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, text: str = "text", verified: str | None = None) -> DataFrame:
     """``docs`` with a column ``token_ids`` in place of ``text``; null and empty texts get
-    an empty list. All other columns stay."""
-    schema = "array<int>"
+    an empty list. All other columns stay. ``verified`` names a further column that tells
+    whether the ids decode to exactly the same text."""
 
-    @F.pandas_udf(schema)
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("struct<ids: array<int>, same: boolean>")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel(model_file)
         for texts in batches:
-            parts = (texts.iloc[at : at + TEXTS_AT_ONCE] for at in range(0, len(texts), TEXTS_AT_ONCE))
-            yield pd.Series([ids for part in parts for ids in model.encode([t or "" for t in part])], dtype=object)
+            ids: list[np.ndarray] = []
+            same: list[bool | None] = []
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                part = [t or "" for t in texts.iloc[at : at + TEXTS_AT_ONCE]]
+                found = model.encode(part)
+                ids += found
+                same += [model.decode(x.tolist()) == t for x, t in zip(found, part, strict=True)] if verified else [None] * len(part)
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": pd.Series(same, dtype=object)})
 
-    return docs.select(*[encode(text).alias("token_ids") if c == text else F.col(f"`{c}`") for c in docs.columns])
+    coded = docs.withColumn("_coded", encode(F.col(f"`{text}`")))
+    kept = [F.col("_coded.ids").alias("token_ids") if c == text else F.col(f"`{c}`") for c in docs.columns]
+    return coded.select(*kept, *([F.col("_coded.same").alias(verified)] if verified else []))
 
 
 def decode_documents(docs: DataFrame, model_file: str, ids: str = "token_ids", text: str = "text") -> DataFrame:

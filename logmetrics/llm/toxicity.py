@@ -136,12 +136,16 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_DOCS) -> tuple[list[str], list[int]]:
-    """Texts and labels of up to ``per_class`` documents of each class, picked by a hash of
-    their ids. Empty texts, null labels and texts over ``SAMPLE_CHARS`` are left out."""
-    known = docs.where(F.length("text").between(1, SAMPLE_CHARS)).join(labels.select("doc_id", "toxic"), "doc_id")
-    picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "toxic").limit(per_class).collect() for c in (0, 1)]
-    rows = [r for part in picked for r in part]
-    return [r["text"] for r in rows], [int(r["toxic"]) for r in rows]
+    """Texts and labels of up to ``per_class`` labelled documents of each class, picked by
+    a hash of their ids. Null labels are left out, and so are picked documents that are
+    missing, empty or longer than ``SAMPLE_CHARS``. Only the picked ids, at most twice
+    ``per_class``, are sent to the tasks that read the texts."""
+    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    clean, toxic = (known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for c in (0, 1))
+    texts = docs.select("doc_id", "text").where(F.length("text").between(1, SAMPLE_CHARS))
+    rows = texts.join(F.broadcast(clean.union(toxic)), "doc_id").limit(2 * per_class).collect()
+    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
+    return [r["text"] for r in rows], [r["toxic"] for r in rows]
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
