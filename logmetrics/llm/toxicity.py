@@ -96,7 +96,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], steps: int = 25) -> Toxici
     moments = [[np.zeros_like(p), np.zeros_like(p)] for p in (vectors, weights, bias)]
     target, step = labels[doc], 0
     use = np.ones(len(doc))
-    for turn in range(2):
+    for _ in range(3):
         share = np.where(target == 1, use / (use * target).sum(), use / (use * (1 - target)).sum()) / 2
         for _ in range(steps):
             step += 1
@@ -106,7 +106,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], steps: int = 25) -> Toxici
             odds = np.exp(logits - logits.max(axis=1, keepdims=True))
             error = (odds / odds.sum(axis=1, keepdims=True) - np.stack([1 - target, target], axis=1)) * share[:, None]
             to_words = spread(words, ((error @ weights.T) / window_size[:, None])[window], len(vocabulary)) / word_size[:, None]
-            slopes = spread(ids, to_words[owner], BUCKETS) + 1e-7 * vectors, bags.T @ error, error.sum(axis=0)
+            slopes = spread(ids, to_words[owner], BUCKETS) + 3e-6 * vectors, bags.T @ error, error.sum(axis=0)
             for p, g, (m, v) in zip((vectors, weights, bias), slopes, moments, strict=True):
                 m += 0.1 * (g - m)
                 v += 0.02 * (g * g - v)
