@@ -242,14 +242,11 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", verif
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = PieceModel(model_file)
         for texts in batches:
-            ids: list[np.ndarray] = []
-            same: list[bool | None] = []
             for at in range(0, len(texts), TEXTS_AT_ONCE):
                 part = [t or "" for t in texts.iloc[at : at + TEXTS_AT_ONCE]]
-                found = model.encode(part)
-                ids += found
-                same += [model.decode(x.tolist()) == t for x, t in zip(found, part, strict=True)] if verified else [None] * len(part)
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": pd.Series(same, dtype=object)})
+                ids = model.encode(part)
+                same = [model.decode(x.tolist()) == t for x, t in zip(ids, part, strict=True)] if verified else [None] * len(part)
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": pd.Series(same, dtype=object)})
 
     coded = docs.withColumn("_coded", encode(F.col(f"`{text}`")))
     kept = [F.col("_coded.ids").alias("token_ids") if c == text else F.col(f"`{c}`") for c in docs.columns]
