@@ -132,9 +132,10 @@ def ascii_digits(col: Column) -> Column:
 
 
 def timestamp_parts(ts: Column) -> Column:
-    """The twelve groups of a valid-looking timestamp, else an array of another size."""
+    """The twelve groups of a valid-looking timestamp, else an array of another size.
+    A separator in the timestamp itself, which no valid one holds, is replaced first."""
     return F.split(
-        F.regexp_replace(ts, F.lit(TIMESTAMP_PATTERN), F.lit(_joined_groups(12))),
+        F.regexp_replace(F.replace(ts, F.lit(_SEP), F.lit("?")), F.lit(TIMESTAMP_PATTERN), F.lit(_joined_groups(12))),
         _SEP,
         -1,
     )

@@ -1,10 +1,11 @@
 """Seven-day forecast of requests per device class from the daily history.
 
 Daily counts per (device, day) are tiny next to the logs (classes x days), so each
-class's recent history is fitted in one pandas group: a least-squares line plus a
-day-of-week effect over the last ``history_days`` days before the forecast origin.
-The origin is the latest day whose traffic is at least ``min_share`` of the median
-day, so a few rows dated years ahead by a bad server clock do not move it.
+class's history is fitted in one pandas group: a least-squares line plus a
+day-of-week effect over its whole main history. That runs from the first to the last day
+with at least ``min_share`` of a typical day's traffic. The typical day is the one that
+the median request falls on, so rows dated years off by bad server clocks move neither
+end, however many such days there are.
 """
 
 from __future__ import annotations
@@ -21,18 +22,19 @@ from logmetrics.operators import metrics
 FORECAST_DDL = "device STRING, date DATE, forecast DOUBLE"
 
 
-def forecast_origin(daily_totals: DataFrame, min_share: float = 0.1) -> dt.date | None:
-    """Latest day whose total is at least ``min_share`` of the median daily total."""
-    median = daily_totals.agg(F.percentile_approx("value", 0.5)).collect()[0][0]
-    if median is None:
+def main_history(daily_totals: DataFrame, min_share: float = 0.1) -> tuple[dt.date, dt.date] | None:
+    """First and last day whose total is at least ``min_share`` of the total of the day
+    that the median request falls on."""
+    typical = daily_totals.agg(F.percentile("value", F.lit(0.5), F.col("value"))).collect()[0][0]
+    if typical is None:
         return None
-    return daily_totals.where(F.col("value") >= F.lit(min_share * median)).agg(F.max("day")).collect()[0][0]
+    return tuple(daily_totals.where(F.col("value") >= F.lit(min_share * typical)).agg(F.min("day"), F.max("day")).collect()[0])
 
 
-def _fit_and_predict(history_days: int, horizon: int, origin: dt.date):
+def _fit_and_predict(start: dt.date, horizon: int, origin: dt.date):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         device = pdf["device"].iloc[0]
-        days = pd.date_range(origin - dt.timedelta(days=history_days - 1), origin, freq="D")
+        days = pd.date_range(start, origin, freq="D")
         y = pdf.set_index(pd.to_datetime(pdf["day"]))["value"].reindex(days, fill_value=0).to_numpy(float)
         t = np.arange(len(days), dtype=float)
 
@@ -55,15 +57,13 @@ def _fit_and_predict(history_days: int, horizon: int, origin: dt.date):
     return fit
 
 
-def device_forecast(logs: DataFrame, horizon: int = 7, history_days: int = 56, min_share: float = 0.1) -> DataFrame:
+def device_forecast(logs: DataFrame, horizon: int = 7, min_share: float = 0.1) -> DataFrame:
     """``device, date, forecast``: expected requests per device class for each of the
-    ``horizon`` days after the forecast origin."""
+    ``horizon`` days after the main history."""
     daily = metrics.daily_counts(logs, "device").select("device", metrics.as_date("date").alias("day"), "value")
-    totals = daily.groupBy("day").agg(F.sum("value").alias("value"))
-    origin = forecast_origin(totals, min_share)
-    spark = logs.sparkSession
-    if origin is None:
-        return spark.createDataFrame([], FORECAST_DDL)
-    start = origin - dt.timedelta(days=history_days - 1)
-    recent = daily.where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(origin)))
-    return recent.groupBy("device").applyInPandas(_fit_and_predict(history_days, horizon, origin), FORECAST_DDL)
+    history = main_history(daily.where("day is not null").groupBy("day").agg(F.sum("value").alias("value")), min_share)
+    if history is None:
+        return logs.sparkSession.createDataFrame([], FORECAST_DDL)
+    start, origin = history
+    main = daily.where(F.col("day").between(F.lit(start), F.lit(origin)))
+    return main.groupBy("device").applyInPandas(_fit_and_predict(start, horizon, origin), FORECAST_DDL)

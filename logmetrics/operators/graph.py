@@ -38,11 +38,12 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 300
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 5000
 ) -> DataFrame:
     """PageRank of every node (``path, rank``): the fixed point of
     r(v) = (1 - a)/N + a * (sum_u r(u) w(u,v)/W(u) + sum_{u without out-edges} r(u)/N),
-    by power iteration until the L1 change is below ``tol``."""
+    by power iteration until the L1 change is below ``tol``. Ranks that have not settled
+    after ``max_iter`` rounds raise an error."""
     spark = edges.sparkSession
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     trans = (
@@ -87,6 +88,9 @@ def page_rank(
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        trans.unpersist()
+        raise RuntimeError(f"ranks still change by {stats['delta']:.3g} after {max_iter} rounds")
     trans.unpersist()
     return ranks.select(F.col("node").alias("path"), F.col("r").alias("rank"))
 

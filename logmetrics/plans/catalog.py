@@ -97,24 +97,31 @@ def end_to_end_log_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.union_reports(jobs.read_reports(spark, f"{root}/reports"))
 
 
+def _stored_report(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Store a report partitioned by its period, and read it back."""
+    path, period = workspace.fresh_dir(spark, name), metrics.REPORT_PERIOD[name]
+    storage.write_table(jobs.partitioned_for_write(report, period), path, period)
+    return storage.read_table(spark, path, metrics.REPORT_DDL[name])
+
+
 def top_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five busiest clients per day of the archive."""
-    return metrics.top_ips_daily(_archive(spark, data_dir))
+    return _stored_report(spark, "top_ips_daily", metrics.top_ips_daily(_archive(spark, data_dir)))
 
 
 def top_ips_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five busiest clients per trailing seven-day window of the archive."""
-    return metrics.top_ips_weekly(_archive(spark, data_dir))
+    return _stored_report(spark, "top_ips_weekly", metrics.top_ips_weekly(_archive(spark, data_dir)))
 
 
 def top_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device classes ranked per day of the archive."""
-    return metrics.top_devices_daily(_archive(spark, data_dir))
+    return _stored_report(spark, "top_devices_daily", metrics.top_devices_daily(_archive(spark, data_dir)))
 
 
 def top_devices_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device classes ranked per trailing seven-day window of the archive."""
-    return metrics.top_devices_weekly(_archive(spark, data_dir))
+    return _stored_report(spark, "top_devices_weekly", metrics.top_devices_weekly(_archive(spark, data_dir)))
 
 
 def daily_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,34 +26,19 @@ def _parallelism(spark: SparkSession) -> int:
     return max(int(spark.sparkContext.defaultParallelism), 1)
 
 
-def spread_coarse_input(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """Round-robin the raw lines over the cluster when the scan yields fewer splits
-    than there are task slots (a few large files, or one gzip object per file), so
-    parsing is not left to one or two tasks. Input with enough splits is left as it
-    is: no shuffle. Returns the lines and whether they were spread."""
-    spark = lines.sparkSession
-    slots = _parallelism(spark)
-    if lines.rdd.getNumPartitions() >= slots:
-        return lines, False
-    return lines.repartition(slots), True
-
-
-def partitioned_for_write(df: DataFrame, column: str, spread: bool) -> DataFrame:
-    """Range-partition rows by their output partition column before a partitioned
-    write, so each output directory gets one file and the directories are written by
-    all task slots in parallel. Used for small outputs (reports) and spread small
-    inputs; a large cleaned table keeps its scan partitioning, and each task writes
-    the few dates its objects hold.
-
-    A range split with a fixed count is kept as is: a hash split on the same column
-    would be dropped where a window already hash-partitions by it, and adaptive
-    execution would then merge the small shuffle into one task writing every
-    directory in turn."""
-    if not spread:
-        return df
+def partitioned_for_write(df: DataFrame, column: str) -> DataFrame:
+    """Range-partition a small report by its output partition column, so its many period
+    directories get one file each and all task slots write them in parallel."""
     return df.repartitionByRange(_parallelism(df.sparkSession), column)
 
 
+def balanced_for_write(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each output directory together, then let adaptive execution split
+    large ones over several tasks and merge small ones, so that the number of files
+    follows the size of the data at any number of input splits."""
+    return df.hint("rebalance", column)
+
+
 def run_clean(
     spark: SparkSession,
     input_path: str | None,
@@ -65,15 +50,12 @@ def run_clean(
 
     The whole table and its schema are replaced, so dates absent from the input
     disappear. ``lines`` (a DataFrame with a ``value`` column) may stand in for the
-    files under ``input_path``. Input with at least as many splits as task slots is
-    not shuffled: each task parses its lines and writes its dates (lines of one log
-    object mostly share one or two dates, so files stay few). Coarser input is spread
-    first, and its rows are grouped by date for the write.
+    files under ``input_path``. Each line is parsed where it is read; only cleaned rows
+    are shuffled, by date, for the write.
     """
     _require(input_path=input_path, output_path=output_path)
     raw = lines if lines is not None else storage.read_logs(spark, input_path)
-    raw, spread = spread_coarse_input(raw)
-    cleaned = partitioned_for_write(cleaning.clean_lines(raw), "date", spread)
+    cleaned = balanced_for_write(cleaning.clean_lines(raw), "date")
     storage.write_table(cleaned, output_path, "date", fmt)
     return output_path
 
@@ -83,8 +65,7 @@ def run_quarantine(
 ) -> str:
     """Store every dropped line with its reason, partitioned by reason."""
     _require(output_path=output_path)
-    lines, spread = spread_coarse_input(lines)
-    rows = partitioned_for_write(cleaning.quarantine_lines(lines), "reason", spread)
+    rows = balanced_for_write(cleaning.quarantine_lines(lines), "reason")
     storage.write_table(rows, output_path, "reason", fmt)
     return output_path
 
@@ -128,7 +109,7 @@ def run_metrics(
         for name in metrics.REPORT_NAMES:
             paths[name] = report_path(output_path, name)
             period = metrics.REPORT_PERIOD[name]
-            storage.write_table(partitioned_for_write(reports[name], period, True), paths[name], period, fmt)
+            storage.write_table(partitioned_for_write(reports[name], period), paths[name], period, fmt)
         return paths
     finally:
         ip_daily.unpersist()

@@ -125,7 +125,7 @@ def merge_into_archive(new_rows: DataFrame, archive_path: str, fmt: str = "parqu
     leave all other dates untouched. Running it again with the same rows changes
     nothing."""
     rows = new_rows.select(*cleaning.USER_LOGS_COLUMNS)
-    storage.write_table(rows, archive_path, "date", fmt, mode="overwrite", dynamic=True)
+    storage.write_table(jobs.balanced_for_write(rows, "date"), archive_path, "date", fmt, mode="overwrite", dynamic=True)
 
 
 def merged_view(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def _write_periods(reports: dict[str, DataFrame], output_path: str, fmt: str) ->
     for name in metrics.REPORT_NAMES:
         period = metrics.REPORT_PERIOD[name]
         storage.write_table(
-            jobs.partitioned_for_write(reports[name], period, True), jobs.report_path(output_path, name), period, fmt,
+            jobs.partitioned_for_write(reports[name], period), jobs.report_path(output_path, name), period, fmt,
             mode="overwrite", dynamic=True,
         )
 
@@ -173,6 +173,13 @@ def _date_list(spark: SparkSession, days: list[dt.date]) -> DataFrame:
     return spark.createDataFrame([(d,) for d in sorted(set(days))], "period DATE")
 
 
+def _days_around(dates: list[dt.date], first: int, end: int) -> list[dt.date]:
+    """All days from ``first`` to before ``end`` days after any of the dates, as far as
+    the calendar goes."""
+    shifted = {d.toordinal() + i for d in dates for i in range(first, end)}
+    return [dt.date.fromordinal(n) for n in sorted(shifted) if 1 <= n <= dt.date.max.toordinal()]
+
+
 def refresh_reports(
     spark: SparkSession,
     archive: DataFrame,
@@ -188,8 +195,8 @@ def refresh_reports(
     on a stored archive). Stores them over the same periods when ``output_path`` is
     given, leaving every other period's partition as it was."""
     daily_p = sorted(set(new_dates))
-    weekly_p = sorted({d + dt.timedelta(days=i) for d in daily_p for i in range(days)})
-    needed = sorted({(d - dt.timedelta(days=i)).isoformat() for d in weekly_p for i in range(days)})
+    weekly_p = _days_around(daily_p, 0, days)
+    needed = [d.isoformat() for d in _days_around(weekly_p, 1 - days, 1)]
     logs = archive.where(F.col("date").isin(needed)) if needed else archive.limit(0)
     reports = reports_for_periods(logs, _date_list(spark, daily_p), _date_list(spark, weekly_p), n, days)
     if output_path:

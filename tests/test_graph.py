@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from logmetrics.operators import graph
 from logmetrics.sources import tables
@@ -73,3 +74,9 @@ def test_components_of_long_chains_and_self_loops(spark):
     assert all(got[v] == ("/x", 3) for v in ("/x", "/y", "/z"))
     assert all(got[v] == (min(names), 400) for v in names)
     assert len(got) == 404
+
+
+def test_unsettled_ranks_raise(spark):
+    edges = spark.createDataFrame([("/a", "/b", 1), ("/b", "/c", 2), ("/c", "/a", 1), ("/c", "/b", 5)], "src string, dst string, weight long")
+    with pytest.raises(RuntimeError):
+        graph.page_rank(edges, max_iter=2)

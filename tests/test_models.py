@@ -54,26 +54,27 @@ def test_clusters_cover_every_client_once(spark, sf001):
     assert {r.cluster for r in out.select("cluster").distinct().collect()} <= set(range(4))
 
 
-def test_forecast_equals_a_direct_fit(spark, sf001):
-    archive = tables.load(spark, sf001, "user_logs_archive")
+@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+def test_forecast_equals_a_direct_fit(spark, which):
+    import conftest
+
+    archive = tables.load(spark, f"{conftest.data_root()}/{which}", "user_logs_archive")
     got = forecast.device_forecast(archive).toPandas()
+    future = pd.date_range("2024-03-01", periods=7)  # the archive's main span ends with February 2024
     daily = metrics.daily_counts(archive, "device").toPandas()
     daily["day"] = pd.to_datetime(daily["date"], errors="coerce")
-    totals = daily.groupby("day")["value"].sum()
-    origin = totals[totals >= 0.1 * np.median(totals.values)].index.max()
-    assert got.groupby("device").size().eq(7).all()
-    days = pd.date_range(origin - pd.Timedelta(days=55), origin)
-    future = pd.date_range(origin + pd.Timedelta(days=1), periods=7)
-    for device, g in daily.groupby("device"):
+    days = pd.date_range("2023-12-01", "2024-02-29")
+    n = float(len(days))
+    for device, g in daily[daily.day.isin(days)].groupby("device"):
         y = g.set_index("day")["value"].reindex(days, fill_value=0).to_numpy(float)
 
         def x_of(ts, dates):
             dow = np.array([[1.0 if d.dayofweek == k else 0.0 for k in range(6)] for d in dates])
             return np.column_stack([np.ones(len(ts)), ts, dow])
 
-        x = x_of(np.arange(56.0), days)
+        x = x_of(np.arange(n), days)
         coef = np.linalg.solve(x.T @ x + 1e-3 * np.eye(8), x.T @ y)
-        expect = np.clip(x_of(np.arange(56.0, 63.0), future) @ coef, 0, None)
+        expect = np.clip(x_of(np.arange(n, n + 7), future) @ coef, 0, None)
         mine = got[got.device == device].sort_values("date")
-        assert [d for d in mine.date] == [d.date() for d in future]
+        assert list(mine.date) == [d.date() for d in future]
         assert np.allclose(mine.forecast.to_numpy(), expect, atol=1e-6)

@@ -4,6 +4,8 @@ import pandas as pd
 import pytest
 
 import brute
+from pyspark.sql import functions as F
+
 from logmetrics.functions import logline as L
 from logmetrics.operators import cleaning
 
@@ -149,3 +151,10 @@ def test_single_pass_parse_in_plan(spark, sf001):
     plan = cleaning.clean_lines(tables.load(spark, sf001, "access_lines"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("regexp_replace") >= 1
+
+
+def test_timestamps_holding_nul_characters_are_invalid(spark):
+    """Made-up timestamps with as many separators as a split timestamp has."""
+    stamps = ["\0".join(["1", "Oct", "2024", "1", "1", "1", "Z", "", "", "", "", ""]), "\0".join(["x"] * 12), "\0"]
+    rows = spark.createDataFrame([(t,) for t in stamps], "ts string")
+    assert {r[0] for r in rows.select(L.log_date(F.col("ts"))).collect()} == {"other"}
