@@ -1,6 +1,7 @@
 """Command line: ``python -m logmetrics {clean,metrics,all} ...``.
 
-    clean   INPUT OUTPUT            raw log files to the cleaned table
+    clean   INPUT OUTPUT            raw log files to the cleaned table (--gzip-objects: only
+                                    visible '.gz' objects, at any depth)
     metrics INPUT OUTPUT            cleaned table to the four report tables
     all     RAW CLEANED METRICS     both, in order; reports are not touched if cleaning fails
 
@@ -16,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from logmetrics.plans import jobs
+from logmetrics.sources import storage
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,6 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     c = sub.add_parser("clean", help="clean raw log lines into the user_logs table")
     c.add_argument("input")
     c.add_argument("output")
+    c.add_argument("--gzip-objects", action="store_true", help="read only visible '.gz' objects, at any depth")
     m = sub.add_parser("metrics", help="compute the four report tables from user_logs")
     m.add_argument("input")
     m.add_argument("output")
@@ -39,7 +42,10 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"logmetrics-{args.command}").getOrCreate()
     if args.command == "clean":
-        jobs.run_clean(spark, args.input, args.output, args.format)
+        lines = None
+        if args.gzip_objects:
+            lines = storage.read_object_lines(spark, args.input, storage.gzip_object_keys(spark, args.input))
+        jobs.run_clean(spark, args.input, args.output, args.format, lines)
     elif args.command == "metrics":
         jobs.run_metrics(spark, args.input, args.output, args.format)
     else:

@@ -129,8 +129,15 @@ def _classifier(kind: str = "logistic") -> Pipeline:
     return Pipeline(stages=[assembler, est])
 
 
-def _probability(scored: DataFrame) -> F.Column:
-    return vector_to_array("probability")[1]
+def predict_bots(model: PipelineModel, profiles: DataFrame) -> DataFrame:
+    """``ip_address, bot_probability, predicted_bot`` of each profile by a trained model."""
+    p = vector_to_array("probability")[1].cast("double")
+    return model.transform(profiles).select("ip_address", p.alias("bot_probability"), (p >= F.lit(0.5)).alias("predicted_bot"))
+
+
+def score_new_lines(lines: DataFrame, model_path: str) -> DataFrame:
+    """Score the clients of newly arrived raw lines by the model stored at ``model_path``."""
+    return predict_bots(PipelineModel.load(model_path), client_profiles(lines))
 
 
 def train_bot_model(profiles: DataFrame, labels: DataFrame, kind: str = "logistic") -> PipelineModel:
@@ -155,27 +162,21 @@ def score_clients(
 
     A labelled client is scored by a model trained on the other folds only (folds
     by a hash of the address), so its own label never informs its score; clients
-    without a label are scored by ``model`` (or one fitted on all labels).
+    without a label are scored by ``model`` (or one fitted on all labels). Each fit reads
+    ``profiles`` again, so pass a stored table rather than a plan over raw lines.
     """
     labelled = _labelled(profiles, labels).withColumn("fold", F.pmod(F.xxhash64("ip_address"), F.lit(folds)))
-    labelled = labelled.persist()
     parts = []
     for k in range(folds):
         m = _classifier(kind).fit(labelled.where(F.col("fold") != k))
-        held = m.transform(labelled.where(F.col("fold") == k))
-        parts.append(held.select("ip_address", _probability(held).alias("bot_probability")))
+        parts.append(predict_bots(m, labelled.where(F.col("fold") == k)))
     full = model if model is not None else _classifier(kind).fit(labelled)
     unlabelled = profiles.join(labelled.select("ip_address"), "ip_address", "left_anti")
-    scored_rest = full.transform(unlabelled)
-    parts.append(scored_rest.select("ip_address", _probability(scored_rest).alias("bot_probability")))
+    parts.append(predict_bots(full, unlabelled))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(
-        "ip_address",
-        F.col("bot_probability").cast("double").alias("bot_probability"),
-        (F.col("bot_probability") >= F.lit(0.5)).alias("predicted_bot"),
-    )
+    return out
 
 
 def cluster_clients(profiles: DataFrame, k: int = 6, seed: int = 5) -> DataFrame:

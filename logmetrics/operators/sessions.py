@@ -49,8 +49,10 @@ def request_rows(
 
 def segment_paths(rows: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     """Split each (client, bucket)'s requests into segments by the gap rule and fold
-    them to one row per (segment, path). The window's partitioning (client, bucket)
-    already groups the aggregate, so no further shuffle is needed."""
+    them to one row per (segment, path). Requests for one path in one second are counted
+    before the window, so a client's busiest hour reaches its task as counts. The window's
+    partitioning (client, bucket) already groups the last aggregate."""
+    rows = rows.groupBy("k", "bucket", "t", "p").agg(F.count(F.lit(1)).alias("n"))
     w_bucket = Window.partitionBy("k", "bucket").orderBy("t")
     prev = F.lag("t").over(w_bucket)
     starts = rows.withColumn(
@@ -61,7 +63,7 @@ def segment_paths(rows: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
         F.sum("new_seg").over(w_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("long"),
     )
     return segmented.groupBy("k", "bucket", "seg", "p").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.sum("n").alias("n")
     )
 
 

@@ -510,21 +510,30 @@ def path_navigation_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- models -------------------------------------------------------------------------------
 
 
-def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the bot classifier on the reviewed labels, store the model for scoring
-    new days, and score every client of the raw lines (labelled clients out of fold)."""
-    profiles = bots.client_profiles(_lines(spark, data_dir)).persist()
+def _stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic profiles of all clients, stored so that each model fit reads one row per
+    client instead of parsing the raw lines again."""
+    path = workspace.fresh_dir(spark, "client_profiles")
+    profiles = bots.client_profiles(_lines(spark, data_dir))
+    profiles.write.parquet(path)
+    return spark.read.schema(profiles.schema).parquet(path)
+
+
+def bot_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Train the bot classifier on the reviewed labels, store the model at ``model_path``
+    (a new folder by default), from where ``bots.score_new_lines`` scores new days, and
+    score every client of the raw lines (labelled clients out of fold)."""
+    profiles = _stored_profiles(spark, data_dir)
     labels = tables.load(spark, data_dir, "client_labels")
     model = bots.train_bot_model(profiles, labels)
-    model.write().overwrite().save(workspace.fresh_dir(spark, "bot_model"))
+    model.write().overwrite().save(model_path or workspace.fresh_dir(spark, "bot_model"))
     return bots.score_clients(profiles, labels, model=model)
 
 
 def predicted_human_top_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily top five clients of the cleaned raw lines without predicted bots."""
     lines = _lines(spark, data_dir)
-    profiles = bots.client_profiles(lines)
-    scores = bots.score_clients(profiles, tables.load(spark, data_dir, "client_labels"))
+    scores = bots.score_clients(_stored_profiles(spark, data_dir), tables.load(spark, data_dir, "client_labels"))
     predicted = scores.where(F.col("predicted_bot")).select("ip_address")
     logs = cleaning.clean_lines(lines)
     daily = metrics.daily_counts(logs, "ip_address").join(predicted, "ip_address", "left_anti")
@@ -533,7 +542,7 @@ def predicted_human_top_ips_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 def client_traffic_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """K-means groups of clients by traffic profile."""
-    return bots.cluster_clients(bots.client_profiles(_lines(spark, data_dir)), k)
+    return bots.cluster_clients(_stored_profiles(spark, data_dir), k)
 
 
 def daily_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ from logmetrics.plans import jobs
 from logmetrics.sources import storage
 
 BATCH_COL = "batch"
-PROGRESS_DDL = "batch STRING, since_us BIGINT, until_us BIGINT, object_key STRING"
+#: A batch has one row when it starts, and one row for each of its objects when its
+#: requests are stored (``finished``).
+PROGRESS_DDL = "batch STRING, since_us BIGINT, until_us BIGINT, object_key STRING, finished BOOLEAN"
 
 
 def _micros(t: dt.datetime | int | None) -> int | None:
@@ -36,11 +38,17 @@ def _micros(t: dt.datetime | int | None) -> int | None:
 # -- incremental cleaning ----------------------------------------------------------
 
 
-def read_progress(spark: SparkSession, progress_path: str) -> DataFrame:
-    """Committed incremental batches, one row per processed object."""
+def _batch_name(lo: int | None, hi: int) -> str:
+    return f"{lo if lo is not None else 'start'}-{hi}"
+
+
+def read_progress(spark: SparkSession, progress_path: str, fmt: str = "parquet") -> DataFrame:
+    """Recorded incremental batches. Rows stored before starts were recorded too have no
+    ``finished`` flag and count as finished."""
     if not storage.exists(spark, progress_path):
         return spark.createDataFrame([], PROGRESS_DDL)
-    return storage.read_table(spark, progress_path, PROGRESS_DDL)
+    rows = storage.read_table(spark, progress_path, PROGRESS_DDL, fmt)
+    return rows.withColumn("finished", F.coalesce("finished", F.lit(True)))
 
 
 def run_incremental_clean(
@@ -57,11 +65,12 @@ def run_incremental_clean(
     ``since``) and up to ``until`` (default: the latest upload), and append their
     requests to ``table_path``, partitioned by date and batch.
 
-    The batch is named by its (mark, until) range, and its rows replace only that
-    batch's partitions; the objects and the new mark are recorded afterwards. A run
-    stopped before recording leaves an uncommitted batch that readers ignore and the
-    next run with the same range rewrites. Returns the batch name, or None when there
-    is nothing new.
+    The batch is named by its (mark, until) range. That range is recorded before anything
+    is written, and the objects and the new mark afterwards. A run that finds a range
+    started but not finished cleans exactly that range again, which replaces what the
+    stopped run left, and then goes on from its end; so every object is in the table once,
+    whatever has been uploaded in between. Returns the name of the last batch cleaned, or
+    None when there is nothing new.
 
     ``lines`` is either a table of raw lines with their object key in ``file`` (the
     selected objects are picked from it by a semi-join), or a function that reads
@@ -70,8 +79,13 @@ def run_incremental_clean(
     proportional to the new data rather than to the whole log history. The list of
     keys of one increment goes through the driver, as any file listing does.
     """
-    progress = read_progress(spark, progress_path)
-    mark = progress.agg(F.max("until_us")).collect()[0][0]
+    progress = read_progress(spark, progress_path, fmt)
+    ranges = progress.groupBy("batch", "since_us", "until_us").agg(F.max("finished").alias("finished"))
+    stopped = ranges.where(~F.col("finished")).orderBy("until_us").head()
+    mark, batch = progress.where("finished").agg(F.max("until_us")).collect()[0][0], None
+    if stopped:
+        batch = _clean_range(spark, lines, objects, table_path, progress_path, stopped["since_us"], stopped["until_us"], fmt)
+        mark = stopped["until_us"]
     lo = _micros(since)
     if mark is not None:
         lo = mark if lo is None else max(lo, mark)
@@ -79,14 +93,30 @@ def run_incremental_clean(
     if hi is None:
         hi = objects.agg(F.max(F.unix_micros("last_modified"))).collect()[0][0]
     if hi is None or (lo is not None and hi <= lo):
-        return None
+        return batch
+    started = spark.createDataFrame([(_batch_name(lo, hi), lo, hi, None, False)], PROGRESS_DDL)
+    storage.write_table(started, progress_path, None, fmt, mode="append")
+    return _clean_range(spark, lines, objects, table_path, progress_path, lo, hi, fmt)
+
+
+def _clean_range(
+    spark: SparkSession,
+    lines: DataFrame | Callable[[list[str]], DataFrame],
+    objects: DataFrame,
+    table_path: str,
+    progress_path: str,
+    lo: int | None,
+    hi: int,
+    fmt: str,
+) -> str:
+    """Store the requests of the objects uploaded in (lo, hi] as one batch, then record it."""
+    batch = _batch_name(lo, hi)
     lm = F.unix_micros("last_modified")
     cond = L.is_gzip_object(F.col("object_key")) & (lm <= F.lit(hi))
     if lo is not None:
         cond = cond & (lm > F.lit(lo))
-    done = progress.select("object_key")
+    done = read_progress(spark, progress_path, fmt).where("finished").select("object_key")
     selected = objects.where(cond).select("object_key").join(done, "object_key", "left_anti")
-    batch = f"{lo if lo is not None else 'start'}-{hi}"
     if callable(lines):
         keys = [r[0] for r in selected.collect()]
         new_lines = lines(keys) if keys else spark.createDataFrame([], "file STRING, value STRING")
@@ -94,14 +124,13 @@ def run_incremental_clean(
         new_lines = lines.join(selected.withColumnRenamed("object_key", "file"), "file", "left_semi")
     rows = cleaning.clean_lines(new_lines).withColumn(BATCH_COL, F.lit(batch))
     storage.write_table(rows, table_path, ["date", BATCH_COL], fmt, mode="overwrite", dynamic=True)
-    record = selected.select(
+    record = selected.unionByName(spark.createDataFrame([(None,)], "object_key STRING")).select(
         F.lit(batch).alias("batch"),
         F.lit(lo).cast("long").alias("since_us"),
         F.lit(hi).cast("long").alias("until_us"),
         "object_key",
+        F.lit(True).alias("finished"),
     )
-    if record.isEmpty():
-        record = spark.createDataFrame([(batch, lo, hi, None)], PROGRESS_DDL)
     storage.write_table(record, progress_path, None, fmt, mode="append")
     return batch
 
@@ -113,7 +142,7 @@ def read_incremental_table(
     if not storage.exists(spark, table_path):
         return spark.createDataFrame([], cleaning.USER_LOGS_DDL)
     rows = storage.read_table(spark, table_path, f"{cleaning.USER_LOGS_DDL}, {BATCH_COL} STRING", fmt)
-    committed = read_progress(spark, progress_path).select(BATCH_COL).distinct()
+    committed = read_progress(spark, progress_path, fmt).where("finished").select(BATCH_COL).distinct()
     return rows.join(committed, BATCH_COL, "left_semi").select(*cleaning.USER_LOGS_COLUMNS)
 
 
@@ -139,13 +168,26 @@ def merged_view(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
 # -- partial report refreshes ------------------------------------------------------
 
 
-def _write_periods(reports: dict[str, DataFrame], output_path: str, fmt: str) -> None:
+def _write_periods(
+    spark: SparkSession, reports: dict[str, DataFrame], output_path: str, fmt: str, periods: dict[str, list[dt.date]]
+) -> None:
+    """Store each report over its own ``periods`` ('date' and 'timestamp'), and empty the
+    stored ones among them that no longer have rows. Other periods stay as they are."""
     for name in metrics.REPORT_NAMES:
-        period = metrics.REPORT_PERIOD[name]
-        storage.write_table(
-            jobs.partitioned_for_write(reports[name], period), jobs.report_path(output_path, name), period, fmt,
-            mode="overwrite", dynamic=True,
-        )
+        period, path = metrics.REPORT_PERIOD[name], jobs.report_path(output_path, name)
+        stored = set()
+        if storage.exists(spark, path):
+            days = storage.read_table(spark, path, metrics.REPORT_DDL[name], fmt).select(F.col(period).cast("string")).distinct()
+            stored = {r[0] for r in days.collect()} & {d.isoformat() for d in periods[period]}
+        report = reports[name].persist()
+        try:
+            storage.write_table(
+                jobs.partitioned_for_write(report, period), path, period, fmt, mode="overwrite", dynamic=True
+            )
+            filled = {r[0] for r in report.select(F.col(period).cast("string")).distinct().collect()}
+            storage.empty_partitions(report, path, period, sorted(stored - filled), fmt)
+        finally:
+            report.unpersist()
 
 
 def reports_for_periods(
@@ -200,7 +242,7 @@ def refresh_reports(
     logs = archive.where(F.col("date").isin(needed)) if needed else archive.limit(0)
     reports = reports_for_periods(logs, _date_list(spark, daily_p), _date_list(spark, weekly_p), n, days)
     if output_path:
-        _write_periods(reports, output_path, fmt)
+        _write_periods(spark, reports, output_path, fmt, {"date": daily_p, "timestamp": weekly_p})
     return reports
 
 
@@ -216,14 +258,16 @@ def backfill_reports(
 ) -> dict[str, DataFrame]:
     """Recompute the reports for periods ``start`` to ``end`` only. Weekly windows at
     the start of the range still see the ``days - 1`` earlier days, so the result
-    equals a full run filtered to the range; only those dates are read."""
+    equals a full run filtered to the range; only those dates are read. Stored periods of
+    the range that no longer have rows are emptied."""
     lo = (start - dt.timedelta(days=days - 1)).isoformat()
     logs = archive.where((F.col("date") >= F.lit(lo)) & (F.col("date") <= F.lit(end.isoformat())))
     span = (end - start).days + 1
-    periods = _date_list(spark, [start + dt.timedelta(days=i) for i in range(span)])
+    in_range = [start + dt.timedelta(days=i) for i in range(span)]
+    periods = _date_list(spark, in_range)
     reports = reports_for_periods(logs, periods, periods, n, days)
     if output_path:
-        _write_periods(reports, output_path, fmt)
+        _write_periods(spark, reports, output_path, fmt, {"date": in_range, "timestamp": in_range})
     return reports
 
 

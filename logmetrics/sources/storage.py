@@ -6,11 +6,15 @@ Parquet is the default table format; ``fmt`` passes any other format Spark knows
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LINE_DDL = "value STRING"
+#: Characters that a path given to Spark must escape to stand for themselves.
+GLOB_SIGNS = r"[\[\]{}*?\\]"
 
 
 def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -39,32 +43,50 @@ def _number_lines(batches):
         yield pd.DataFrame({"file": pdf["file"], "line_no": line_no, "value": pdf["value"]})
 
 
-def read_gzip_logs(spark: SparkSession, prefix: str) -> DataFrame:
-    """Every visible ``.gz`` object under ``prefix``, at any depth, as
-    ``file, line_no, value``.
+def _folder(spark: SparkSession, root: str) -> tuple:
+    """The file system of ``root`` and its path there, without a slash at the end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(path).toUri().getPath().rstrip("/")
 
-    Spark lists the prefix recursively and skips names starting with '_' or '.'; the
-    '.gz' suffix test is case-sensitive. A gzip object cannot be split, so one task
-    reads each object front to back, and ``line_no`` is numbered inside that task
-    with no shuffle.
-    """
-    lines = (
-        spark.read.schema(LINE_DDL)
-        .options(pathGlobFilter="*.gz", recursiveFileLookup="true")
-        .text(prefix)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
-    )
-    numbered = lines.mapInPandas(_number_lines, "file STRING, line_no BIGINT, value BINARY")
-    return numbered.select("file", "line_no", F.col("value").cast("string").alias("value"))
+
+def gzip_object_keys(spark: SparkSession, root: str) -> list[str]:
+    """Keys, relative to ``root``, of the '.gz' objects at any depth whose own name does
+    not start with '_' or '.'; the names of folders do not matter."""
+    fs, top = _folder(spark, root)
+    found, keys = fs.listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root), True), []
+    while found.hasNext():
+        key = found.next().getPath().toUri().getPath()[len(top) + 1 :]
+        name = key.rsplit("/", 1)[-1]
+        if name.endswith(".gz") and not name.startswith(("_", ".")):
+            keys.append(key)
+    return keys
 
 
 def read_object_lines(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Lines of the given objects (keys relative to ``root``) as ``file, value``, with
     ``file`` the key as listed; '.gz' objects are decompressed."""
-    base = root.rstrip("/")
-    paths = [f"{base}/{k}" for k in keys]
-    rel = F.substring(F.col("_metadata.file_path"), F.locate(base, F.col("_metadata.file_path")) + len(base) + 1, 1 << 20)
-    return spark.read.schema(LINE_DDL).text(paths).select(rel.alias("file"), "value")
+    if not keys:
+        return spark.createDataFrame([], f"file STRING, {LINE_DDL}")
+    _, top = _folder(spark, root)
+    paths = [root.rstrip("/") + "/" + re.sub(GLOB_SIGNS, r"\\\g<0>", k) for k in keys]
+    # file_path is a URL: percent signs encode characters, but a plus sign is itself
+    url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    key = F.substring(F.regexp_replace(url, "^[^/:]+:(//[^/]*)?", ""), len(top) + 2, 1 << 20)
+    return spark.read.schema(LINE_DDL).text(paths).select(key.alias("file"), "value")
+
+
+def read_gzip_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of the objects that ``gzip_object_keys`` lists, as ``file, line_no,
+    value``, with ``file`` the object's key relative to ``root``.
+
+    A gzip object cannot be split, so one task reads each object front to back, and
+    ``line_no`` is numbered inside that task with no shuffle.
+    """
+    lines = read_object_lines(spark, root, gzip_object_keys(spark, root))
+    lines = lines.select("file", F.col("value").cast("binary").alias("value"))
+    numbered = lines.mapInPandas(_number_lines, "file STRING, line_no BIGINT, value BINARY")
+    return numbered.select("file", "line_no", F.col("value").cast("string").alias("value"))
 
 
 def read_table(spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet") -> DataFrame:
@@ -103,6 +125,18 @@ def write_table(
     writer.save(path)
 
 
+def empty_partitions(df: DataFrame, path: str, column: str, values: list[str], fmt: str = "parquet") -> None:
+    """Overwrite the partitions of a stored table where ``column`` has one of ``values`` by
+    none of ``df``'s rows, keeping its schema."""
+    none = df.limit(0)
+    if fmt == "delta" and values:
+        dates = ", ".join(f"'{v}'" for v in values)
+        none.write.format(fmt).mode("overwrite").option("replaceWhere", f"{column} IN ({dates})").save(path)
+        return
+    for value in values:
+        none.drop(column).write.format(fmt).mode("overwrite").save(f"{path}/{column}={value}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm

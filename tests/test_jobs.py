@@ -58,17 +58,17 @@ def test_read_gzip_logs_from_files(spark, scratch):
 
     root = scratch
     os.makedirs(f"{root}/sub")
+    os.makedirs(f"{root}/_x/a b+c%20[1]")
     # made-up file content with mixed line endings and an invalid UTF-8 byte
     body = "line one\r\nline two\n\nlast\xff".encode("latin-1")
-    for name in ("b.gz", "sub/c.gz", "_d.gz", ".e.gz", "f.GZ"):
+    for name in ("b.gz", "sub/c.gz", "_x/a b+c%20[1]/é.gz", "_d.gz", "sub/.e.gz", "f.GZ"):
         with gzip.open(f"{root}/{name}", "wb") as fh:
             fh.write(body)
     with open(f"{root}/a.log", "w") as fh:
         fh.write("plain\n")
     got = storage.read_gzip_logs(spark, root).collect()
-    names = sorted({os.path.basename(r.file) for r in got})
-    assert names == ["b.gz", "c.gz"]
-    per_file = sorted((r.line_no, r.value) for r in got if r.file.endswith("/b.gz"))
+    assert sorted({r.file for r in got}) == ["_x/a b+c%20[1]/é.gz", "b.gz", "sub/c.gz"]
+    per_file = sorted((r.line_no, r.value) for r in got if r.file == "b.gz")
     assert per_file == [(1, "line one"), (2, "line two"), (3, ""), (4, "last�")]
     plain = storage.read_logs(spark, root).collect()
     assert {r.value for r in plain} >= {"plain", "line one"}
@@ -109,6 +109,55 @@ def test_interrupted_batch_is_rewritten_not_doubled(spark, sf001, scratch):
     assert rows.count() == cleaning.clean_lines(lines.join(selected, "file", "left_semi")).count()
 
 
+def test_stopped_batch_is_finished_before_newer_objects(spark, sf001, scratch, monkeypatch):
+    import datetime as dt
+
+    lines = tables.load(spark, sf001, "access_lines")
+    objects = tables.load(spark, sf001, "log_objects")
+    early = dt.datetime(2024, 4, 10, tzinfo=dt.timezone.utc)
+    known = objects.where(F.col("last_modified") <= F.lit(early))
+    t, p = f"{scratch}/t", f"{scratch}/p"
+    write, writes = storage.write_table, []
+
+    def stop_before_third(*args, **kwargs):
+        writes.append(args[1])
+        if len(writes) == 3:
+            raise RuntimeError("stopped")
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(storage, "write_table", stop_before_third)
+    with pytest.raises(RuntimeError):
+        maintenance.run_incremental_clean(spark, lines, known, t, p)
+    assert writes == [p, t, p]
+    monkeypatch.setattr(storage, "write_table", write)
+    maintenance.run_incremental_clean(spark, lines, objects, t, p)
+    selected = objects.where(L.is_gzip_object(F.col("object_key"))).select(F.col("object_key").alias("file"))
+    expected = cleaning.clean_lines(lines.join(selected, "file", "left_semi"))
+    plain = jobs.read_user_logs(spark, t)
+    assert compare.spark_rows(plain)[1] == compare.spark_rows(expected)[1]
+    keys = maintenance.read_progress(spark, p).where("object_key is not null").select("object_key")
+    assert keys.count() == keys.distinct().count() == selected.count()
+
+
+def test_backfill_empties_periods_without_rows(spark, scratch):
+    import datetime as dt
+
+    # made-up requests: one client on three days that lie far apart
+    days = ["2024-01-01", "2024-02-01", "2024-03-01"]
+    logs = spark.createDataFrame([("1.1.1.1", "GET", "/", d, "mobile", "200") for d in days], cleaning.USER_LOGS_DDL)
+    out = f"{scratch}/r"
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 3, 7)
+    maintenance.backfill_reports(spark, logs, first, last, out)
+    before = metrics.union_reports(jobs.read_reports(spark, out)).collect()
+    fixed = logs.where("date <> '2024-02-01'")
+    maintenance.backfill_reports(spark, fixed, dt.date(2024, 1, 20), dt.date(2024, 2, 5), out)
+    after = metrics.union_reports(jobs.read_reports(spark, out)).collect()
+    emptied = set(before) - set(after)
+    assert set(after) < set(before) and len(after) == len(set(after))
+    assert {r.period for r in emptied} == {dt.date(2024, 2, d) for d in range(1, 6)}
+    assert not [r for r in after if dt.date(2024, 1, 20) <= r.period <= dt.date(2024, 2, 5)]
+
+
 def test_merge_replaces_covered_dates_and_is_idempotent(spark, sf001, scratch):
     archive = tables.load(spark, sf001, "user_logs_archive")
     new = cleaning.clean_lines(tables.load(spark, sf001, "access_lines"))
@@ -204,3 +253,19 @@ def test_gzip_line_numbers_follow_file_order_across_batches(spark, scratch):
     for r in rows:
         name = os.path.basename(r.file)
         assert r.value == f"{name} line {r.line_no}"
+
+
+def test_command_line_cleans_gzip_objects_only(spark, scratch):
+    import gzip
+
+    from logmetrics.__main__ import main
+
+    # made-up access log line
+    line = '1.2.3.4 - - [10/Oct/2023:13:55:36 +0000] "GET /a HTTP/1.1" 200 5 "-" "iPhone Mobile"\n'
+    os.makedirs(f"{scratch}/raw/_day")
+    with gzip.open(f"{scratch}/raw/_day/a.gz", "wt") as fh:
+        fh.write(line)
+    with open(f"{scratch}/raw/b.log", "w") as fh:
+        fh.write(line)
+    assert main(["clean", "--gzip-objects", f"{scratch}/raw", f"{scratch}/clean"]) == 0
+    assert jobs.read_user_logs(spark, f"{scratch}/clean").count() == 1

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logmetrics.operators import cleaning, forecast, metrics
+from logmetrics.operators import bots, cleaning, forecast, metrics
 from logmetrics.plans import catalog
 from logmetrics.sources import tables
 
@@ -40,6 +40,17 @@ def test_bot_classifier_held_out_quality(spark, which):
     assert (j.predicted_bot == j.is_bot.astype(bool)).mean() >= 0.85
 
 
+def test_stored_bot_model_scores_new_lines(spark, sf001, scratch):
+    scores = {r.ip_address: r.bot_probability for r in catalog.bot_classifier(spark, sf001, f"{scratch}/model").collect()}
+    day = tables.load(spark, sf001, "access_lines").where(F.col("file").contains("/2024/03/05/"))
+    new = bots.score_new_lines(day, f"{scratch}/model").collect()
+    assert {r.ip_address for r in new} == {r[0] for r in cleaning.kept_lines(day).select("client").distinct().collect()}
+    assert all(0 <= r.bot_probability <= 1 and r.predicted_bot == (r.bot_probability >= 0.5) for r in new)
+    # a client's profile of one day differs from that of three months, but tells the same
+    same = sum(r.predicted_bot == (scores[r.ip_address] >= 0.5) for r in new)
+    assert same >= 0.8 * len(new)
+
+
 def test_predicted_human_report_has_no_predicted_bot(spark, sf001):
     top = catalog.predicted_human_top_ips_daily(spark, sf001)
     bots_ = catalog.bot_classifier(spark, sf001).where("predicted_bot").select("ip_address")
