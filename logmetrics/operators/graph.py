@@ -3,7 +3,7 @@ connected components computed by iterating DataFrame joins.
 
 Nodes are paths; an edge u -> v with weight w counts the kept requests for v whose
 referrer is the site's origin followed by u. Each PageRank iteration joins the edge
-table (cached, hash-partitioned by source) with the current node values; values and
+table (cached, hash-partitioned by source and part) with the current node values; values and
 component edge lists are checkpointed to the session's checkpoint folder every round,
 so the lineage stays one step long and a lost executor costs one step, not the whole
 computation.
@@ -19,6 +19,8 @@ from logmetrics.functions import logline as L
 from logmetrics.operators import cleaning
 
 ORIGIN = L.SITE_ORIGIN
+#: How many out-edges of one page stand together in a task's partition.
+EDGES_AT_ONCE = 100_000
 
 
 def referrer_edges(lines: DataFrame, origin: str = ORIGIN) -> DataFrame:
@@ -43,48 +45,42 @@ def page_rank(
     """PageRank of every node (``path, rank``): the fixed point of
     r(v) = (1 - a)/N + a * (sum_u r(u) w(u,v)/W(u) + sum_{u without out-edges} r(u)/N),
     by power iteration until the L1 change is below ``tol``. Ranks that have not settled
-    after ``max_iter`` rounds raise an error."""
+    after ``max_iter`` rounds raise an error.
+
+    The edges of a page with more than ``EDGES_AT_ONCE`` of them are dealt into parts, and
+    its rank is sent to each part. ``parts`` is null for pages without out-edges."""
     spark = edges.sparkSession
-    out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    parts = F.ceil(F.count(F.lit(1)) / EDGES_AT_ONCE).cast("int").alias("parts")
+    out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"), parts).checkpoint()
     trans = (
         edges.join(out, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
-        .repartition("src")
+        .select("src", F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part"), "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
+        .repartition("src", "part")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    nodes = graph_nodes(edges).join(
-        out.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left"
-    ).select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    nodes = nodes.checkpoint()
+    nodes = graph_nodes(edges).join(out.select(F.col("src").alias("node"), "parts"), "node", "left").checkpoint()
     n = nodes.count()
     if n == 0:
         trans.unpersist()
         return spark.createDataFrame([], "path STRING, rank DOUBLE")
     a = float(damping)
     ranks = nodes.withColumn("r", F.lit(1.0 / n)).checkpoint()
-    dangling_mass = ranks.where("dangling").agg(F.sum("r")).collect()[0][0] or 0.0
+    dangling_mass = ranks.where("parts is null").agg(F.sum("r")).collect()[0][0] or 0.0
     for _ in range(max_iter):
+        sent = ranks.select(F.col("node").alias("src"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "r")
         contrib = (
-            trans.join(ranks.select(F.col("node").alias("src"), "r"), "src")
+            trans.join(sent, ["src", "part"])
             .groupBy("dst")
             .agg(F.sum(F.col("r") * F.col("p")).alias("c"))
         )
         base = (1.0 - a) / n + a * dangling_mass / n
-        new = (
+        new = F.lit(base) + F.lit(a) * F.coalesce("c", F.lit(0.0))
+        ranks = (
             ranks.join(contrib, ranks.node == contrib.dst, "left")
-            .select("node", "dangling", (F.lit(base) + F.lit(a) * F.coalesce("c", F.lit(0.0))).alias("r"))
+            .select("node", "parts", new.alias("r"), F.abs(new - F.col("r")).alias("change"))
             .checkpoint()
         )
-        stats = (
-            new.alias("n")
-            .join(ranks.alias("o"), "node")
-            .agg(
-                F.sum(F.abs(F.col("n.r") - F.col("o.r"))).alias("delta"),
-                F.sum(F.when(F.col("n.dangling"), F.col("n.r")).otherwise(0.0)).alias("dm"),
-            )
-            .collect()[0]
-        )
-        ranks = new
+        stats = ranks.agg(F.sum("change").alias("delta"), F.sum(F.when(F.col("parts").isNull(), F.col("r"))).alias("dm")).collect()[0]
         dangling_mass = stats["dm"] or 0.0
         if stats["delta"] < tol:
             break

@@ -461,9 +461,9 @@ def streaming_top_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_rolling_ip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running requests per client over trailing seven-day windows."""
     root = workspace.fresh_dir(spark, "stream_rolling")
-    q = stream_jobs.start_rolling_ip_counts(_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint")
+    q = stream_jobs.start_daily_ip_counts(_stream(spark, data_dir), f"{root}/counts", f"{root}/checkpoint")
     stream_jobs.run_to_end(q)
-    return stream_jobs.Changelog(f"{root}/counts", stream_jobs.ROLLING_COUNTS_DDL, ["ip_address", "timestamp"]).latest(spark)
+    return stream_jobs.read_rolling_ip_counts(spark, f"{root}/counts")
 
 
 def streaming_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:

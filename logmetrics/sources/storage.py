@@ -145,6 +145,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what stands directly in a folder; none if there is no such folder."""
+    if not exists(spark, path):
+        return []
+    fs, _ = _folder(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))]
+
+
 def register_logs(df: DataFrame, name: str = "user_logs") -> DataFrame:
     """Expose the cleaned table to SQL under ``name``."""
     df.createOrReplaceTempView(name)

@@ -80,3 +80,13 @@ def test_unsettled_ranks_raise(spark):
     edges = spark.createDataFrame([("/a", "/b", 1), ("/b", "/c", 2), ("/c", "/a", 1), ("/c", "/b", 5)], "src string, dst string, weight long")
     with pytest.raises(RuntimeError):
         graph.page_rank(edges, max_iter=2)
+
+
+def test_ranks_stay_the_same_when_hub_pages_are_split(spark, monkeypatch):
+    # made-up graph: one hub page links to nine others, some of which link back
+    rows = [("/hub", f"/p{i}", i + 1) for i in range(9)] + [(f"/p{i}", "/hub", 1) for i in range(0, 9, 2)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight long")
+    whole = {r.path: r.rank for r in graph.page_rank(edges, damping=0.2).collect()}
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", 2)
+    split = {r.path: r.rank for r in graph.page_rank(edges, damping=0.2).collect()}
+    assert split == pytest.approx(whole, abs=1e-9) and sum(split.values()) == pytest.approx(1)
