@@ -15,7 +15,7 @@ largest task holds one client-hour; the result does not depend on the bucket siz
    (segment, path) rows mapped to their session (``sessions_from_segments``).
 
 Step 1 is also the state a stream keeps: a micro-batch only re-splits the
-(client, bucket) pairs it touched and re-chains the compact segment rows.
+(client, bucket) pairs it touched and re-chains the sessions near them.
 """
 
 from __future__ import annotations
@@ -103,6 +103,32 @@ def sessions_from_segments(per_path: DataFrame, gap_seconds: int = 30 * 60, key:
     )
 
 
+def _with_hours(found: DataFrame, margin_seconds: int = 0) -> DataFrame:
+    """Sessions once for each hour bucket they reach, widened by a margin on both sides."""
+    first, last = F.unix_seconds("session_start") - margin_seconds, F.unix_seconds("session_end") + margin_seconds
+    hour = lambda t: F.floor(t / F.lit(HOUR_SECONDS)).cast("long")
+    return found.withColumn("bucket", F.explode(F.sequence(hour(first), hour(last))))
+
+
+def sessions_near(found: DataFrame, touched: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
+    """The sessions that requests in the ``touched`` hours (``k, bucket``) may extend or
+    merge: those within the gap of such an hour."""
+    hours = touched.select(F.col("k").alias("ip_address"), "bucket")
+    near = _with_hours(found, gap_seconds).join(hours, ["ip_address", "bucket"], "left_semi")
+    return near.select(*found.columns).distinct()
+
+
+def segments_of(per_path: DataFrame, touched: DataFrame, found: DataFrame) -> DataFrame:
+    """The segment rows of the ``touched`` hours and of the sessions in ``found``."""
+    spans = _with_hours(found).select(
+        F.col("ip_address").alias("k"), "bucket", F.unix_seconds("session_start").alias("from_t"), F.unix_seconds("session_end").alias("to_t")
+    )
+    whole = touched.select("k", "bucket", F.lit(None).cast("long").alias("from_t"), F.lit(None).cast("long").alias("to_t"))
+    s, w = per_path.alias("s"), spans.unionByName(whole).alias("w")
+    inside = F.col("w.from_t").isNull() | F.col("s.first_t").between(F.col("w.from_t"), F.col("w.to_t"))
+    return s.join(w, (F.col("s.k") == F.col("w.k")) & (F.col("s.bucket") == F.col("w.bucket")) & inside, "left_semi")
+
+
 def sessionize(
     requests: DataFrame,
     gap_seconds: int = 30 * 60,
