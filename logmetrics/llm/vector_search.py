@@ -6,7 +6,9 @@ fair sample of a distance. A list is scanned in blocks of columns: after each bl
 hypothesis test compares the distance so far, scaled up to all dimensions, with the
 query's bound, and drops candidates that are significantly too far. The few survivors get
 their exact distance from the original vectors. The bound is the distance to the query's
-k-th nearest vector in a fixed sample, so it is known before the scan begins.
+k-th nearest vector in a fixed sample, so it is known before the scan begins. Those k
+vectors are candidates themselves: they may lie in lists the query never looks into, and
+without them it could end with fewer than k neighbours.
 
 Centroids are fitted to that sample, of at most ``SAMPLE`` vectors; every vector is
 indexed. Where vectors hardly cluster, neighbours are spread over many lists, so a query
@@ -47,13 +49,24 @@ class VectorIndex:
     def lists_by_distance(self, x: np.ndarray) -> np.ndarray:
         return _squared_distances(x, self.centroids)
 
-    def bounds(self, ids: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """Squared distance to each query's k-th nearest vector in the sample, with room for rounding."""
+    def in_sample(self, ids: np.ndarray, x: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray]]:
+        """For each query the squared distance to its k-th nearest vector in the sample, with
+        room for rounding, and the ids and distances of these k vectors."""
         far = _squared_distances(x, self.sample)
         far[ids[:, None] == self.ids[None, :]] = np.inf
-        if far.shape[1] < self.k:
-            return np.full(len(x), np.inf)
-        return np.partition(far, self.k - 1, axis=1)[:, self.k - 1] * (1 + 1e-6) + 1e-9
+        bounds = np.full(len(x), np.inf)
+        if far.shape[1] >= self.k:
+            bounds = np.partition(far, self.k - 1, axis=1)[:, self.k - 1] * (1 + 1e-6) + 1e-9
+        near = far <= bounds[:, None]
+        return [(bounds[i], *closest(self.ids[near[i]], self.sample[near[i]], ids[i], x[i], self.k)) for i in range(len(x))]
+
+
+def closest(ids: np.ndarray, x: np.ndarray, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and exact distances of the ``k`` vectors nearest to a query, itself left out."""
+    x, ids = x[ids != query_id], ids[ids != query_id]
+    score = np.sqrt(((x - query) ** 2).sum(axis=1))
+    best = np.lexsort((ids, score))[:k]
+    return ids[best], score[best]
 
 
 def _squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -120,21 +133,22 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     def own_list(x: pd.Series) -> pd.Series:
         return pd.Series(shared.value.lists_by_distance(np.stack(x)).argmin(axis=1) if len(x) else [], dtype="int32")
 
-    @F.pandas_udf("struct<lists: array<int>, bound: double>")
+    @F.pandas_udf("struct<lists: array<int>, bound: double, ids: array<long>, scores: array<double>>")
     def probed(ids: pd.Series, x: pd.Series) -> pd.DataFrame:
-        lists, bounds = [], []
+        lists, known = [], []
         for at in range(0, len(x), 500):
             part = np.stack(x.iloc[at : at + 500])
             lists += list(np.argsort(shared.value.lists_by_distance(part), axis=1)[:, :probes].astype(np.int32))
-            bounds += shared.value.bounds(ids.iloc[at : at + 500].to_numpy(), part).tolist()
-        return pd.DataFrame({"lists": lists, "bound": bounds})
+            known += shared.value.in_sample(ids.iloc[at : at + 500].to_numpy(), part)
+        return pd.DataFrame({"lists": lists, "bound": [b for b, _, _ in known], "ids": [i for _, i, _ in known], "scores": [s for _, _, s in known]})
 
     placed = saved(good.withColumn("list", own_list("embedding")), "vector-lists")
     parts = saved(placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SCAN_ROWS).cast("int").alias("parts")), "vector-parts")
     items = placed.join(parts, "list").select("list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "embedding")
+    asked = placed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"), probed("vec_id", "embedding").alias("to"))
+    asked = saved(asked.select("query_id", "asked", "to.*"), "vector-queries")
     queries = (
-        placed.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding", probed("vec_id", "embedding").alias("to"))
-        .select("query_id", F.col("embedding").alias("asked"), "to.bound", F.explode("to.lists").alias("list"))
+        asked.select("query_id", "asked", "bound", F.explode("lists").alias("list"))
         .join(parts, "list")
         .select(F.col("list").alias("in_list"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("in_part"), "query_id", "asked", "bound")
     )
@@ -146,12 +160,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
             turned, turned_queries = x @ shared.value.rotation, asked @ shared.value.rotation
             for i, (query_id, bound) in enumerate(zip(queries["query_id"], queries["bound"], strict=True)):
                 near = scan_list(turned, turned_queries[i], bound)
-                near = near[ids[near] != query_id]
-                score = np.sqrt(((x[near] - asked[i]) ** 2).sum(axis=1))
-                best = np.lexsort((ids[near], score))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": score[best]}))
+                near_ids, score = closest(ids[near], x[near], query_id, asked[i], k)
+                found.append(pd.DataFrame({"query_id": query_id, "vec_id": near_ids, "score": score}))
         return pd.concat(found, ignore_index=True)
 
     hits = items.groupBy("list", "part").cogroup(queries.groupBy("in_list", "in_part")).applyInPandas(search, out)
+    known = asked.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("hit")).select("query_id", F.col("hit.ids").alias("vec_id"), F.col("hit.scores").alias("score"))
+    hits = hits.unionByName(known).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

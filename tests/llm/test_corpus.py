@@ -263,6 +263,22 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert {g.query_id for g in got} == set(range(0, len(x), 100))
 
 
+@pytest.mark.parametrize("sample", [20_000, 1000])
+def test_every_query_gets_all_neighbours_though_lists_are_skipped(spark, monkeypatch, sample):
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 100)
+    monkeypatch.setattr(vector_search, "SAMPLE", sample)
+    x = np.random.default_rng(1).normal(size=(3000, 32))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got, hits = vector_search.nearest(vectors, F.col("vec_id") % 30 == 0).collect(), 0
+    for q in range(0, len(x), 30):
+        far = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+        far[q] = np.inf
+        mine = sorted((g.rank, g.vec_id) for g in got if g.query_id == q)
+        assert [m[0] for m in mine] == list(range(1, 11))
+        hits += len({m[1] for m in mine} & set(far.argsort()[:10].tolist()))
+    assert hits >= 0.9 * 10 * 100
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == simhash.near_duplicates(none).count() == mixing.mix(none).count() == 0
