@@ -7,13 +7,17 @@ much a term reveals is measured over the whole corpus: the information that term
 entity share in the lines they appear in, log(p(term, entity) / (p(term) p(entity))), as a
 share of all information about the entity, -log p(entity). From ``GENERALISE`` on a term
 is replaced by its class, from ``REMOVE`` on it is removed, in the documents that mention
-the entity; other documents stay as they are.
+the entity; other documents stay as they are. A pair counts only if chance would hardly
+bring the two together as often as they are seen, copies of a line included: a word that
+stands once beside a number says nothing, a signature under thousands of mails does.
 
 Everything runs as DataFrame expressions. Positions are in characters, end exclusive.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +36,9 @@ PATTERNS = {
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 GENERALISE, REMOVE = 0.8, 0.95
-#: A term needs so many different lines with an entity before it counts as revealing it.
-LEAST_LINES = 3
+#: How many pairs of term and entity may pass by chance, over all pairs of those seen twice
+#: or more. What is seen once can never be told from chance.
+CHANCE = 0.05
 SPANS = "array<struct<kind: string, start: int, end: int, found: string>>"
 TERM = r"\p{L}{3,}"
 
@@ -88,29 +93,39 @@ def _terms(line: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(TERM), F.lit(0)))
 
 
+def _surprise(both: Column, with_term: Column, with_entity: Column, total: float) -> Column:
+    """-log of a bound (Chernoff's) on the probability that a term and an entity, spread over
+    ``total`` lines independently, share at least ``both`` of them."""
+    expected = with_term * with_entity / F.lit(total)
+    return F.when(both > expected, both * (F.log(both / expected) - 1) + expected).otherwise(0.0)
+
+
 def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``entity, term, share``: terms that reveal at least ``GENERALISE`` of an entity.
 
     ``found`` has the ``text`` of documents with entities; the terms' own frequencies come
-    from all lines of all ``docs``. Copies of one line count as one towards ``LEAST_LINES``."""
+    from all lines of all ``docs``. Every copy of a line counts."""
     lines = found.select(F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.withColumn("spans", entity_spans(F.col("line"))).where(F.size("spans") > 0)
     masked = F.regexp_replace("line", "|".join(f"(?:{p})" for p in PATTERNS.values()), " ")
     named = saved(lines.select(F.xxhash64("line").alias("line"), F.array_distinct(F.transform("spans", entity_name)).alias("entities"), _terms(masked).alias("terms")), "entity-lines")
     by_line = named.groupBy("line", "entities", "terms").agg(F.count(F.lit(1)).alias("n"))
     by_entity = by_line.select(F.explode("entities").alias("entity"), "terms", "n")
-    often = by_entity.groupBy("entity").agg(F.sum("n").alias("with_entity"), F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= LEAST_LINES)
-    often = saved(often.drop("lines"), "entities")
-    pairs = by_entity.join(often, "entity").select("entity", "with_entity", F.explode("terms").alias("term"), "n")
-    pairs = pairs.groupBy("entity", "with_entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= LEAST_LINES)
-    pairs = saved(pairs, "entity-terms")
+    entities = saved(by_entity.groupBy("entity").agg(F.sum("n").alias("with_entity")).where("with_entity > 1"), "entities")
     everywhere = docs.select(F.explode(F.split("text", "\n")).alias("line"))
     terms = everywhere.select(F.explode(F.concat(F.array(F.lit("")), _terms(F.col("line")))).alias("term"))
-    counts = saved(terms.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).where(F.col("with_term") >= LEAST_LINES), "terms")
-    total = counts.where("term = ''").agg(F.max("with_term")).collect()[0][0] or 1
-    shared = F.log(F.col("both") * F.lit(float(total)) / (F.col("with_term") * F.col("with_entity")))
-    share = shared / F.log(F.lit(float(total) + 1) / F.col("with_entity"))
-    return pairs.join(counts, "term").select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
+    counts = saved(terms.groupBy("term").agg(F.count(F.lit(1)).alias("with_term")).where("with_term > 1"), "terms")
+    total = float(counts.where("term = ''").agg(F.max("with_term")).collect()[0][0] or 1)
+    needed = math.log(max(entities.count() * counts.count(), 1) / CHANCE)
+    # No term can pass with an entity that would not pass with a term found in just its lines.
+    n = F.col("with_entity")
+    often = entities.where(_surprise(n, n, n, total) >= needed)
+    pairs = by_entity.join(often, "entity").select("entity", "with_entity", F.explode("terms").alias("term"), "n")
+    pairs = saved(pairs.groupBy("entity", "with_entity", "term").agg(F.sum("n").alias("both")), "entity-terms")
+    shared = F.log(F.col("both") * F.lit(total) / (F.col("with_term") * F.col("with_entity")))
+    share = shared / F.log(F.lit(total + 1) / F.col("with_entity"))
+    steady = _surprise(F.col("both"), F.col("with_term"), F.col("with_entity"), total) >= needed
+    return pairs.join(counts, "term").where(steady).select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
