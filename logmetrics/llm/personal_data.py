@@ -6,7 +6,8 @@ keeps mentioning beside a certain phone number still tells whose number was mask
 much a term reveals is measured over the whole corpus: the information that term and
 entity share in the lines they appear in, log(p(term, entity) / (p(term) p(entity))), as a
 share of all information about the entity, -log p(entity). From ``GENERALISE`` on a term
-is replaced by its class, from ``REMOVE`` on it is removed, in the documents that mention
+is replaced by the tag '[general]', the same for all terms since no classes of terms are
+known here, and from ``REMOVE`` on it is removed, in the documents that mention
 the entity; other documents stay as they are. A pair counts only if chance would hardly
 bring the two together as often as they are seen, copies of a line included: a word that
 stands once beside a number says nothing, a signature under thousands of mails does.
@@ -40,7 +41,7 @@ GENERALISE, REMOVE = 0.8, 0.95
 #: or more. What is seen once can never be told from chance.
 CHANCE = 0.05
 SPANS = "array<struct<kind: string, start: int, end: int, found: string>>"
-TERM = r"\p{L}{3,}"
+TERM = r"\p{L}+"
 
 
 def _valid(kind: str, found: Column) -> Column:

@@ -231,13 +231,14 @@ def test_terms_that_reveal_a_number_are_found_only_beside_it(spark):
     assert number not in clean and "Zorblatt" not in clean and "other words" in clean
 
 
-def test_copies_of_one_line_reveal_a_number(spark):
+@pytest.mark.parametrize("name", ["Zorblatt", "Ng"])
+def test_copies_of_one_line_reveal_a_number(spark, name):
     """Made-up signatures: one under forty texts, another under a single one."""
-    rows = [(i, f"text {i}\nZorblatt +1 (414) 555-7134") for i in range(40)] + [(50, "Quibblex +1 (414) 555-9921")]
+    rows = [(i, f"text {i}\n{name} +1 (414) 555-7134") for i in range(40)] + [(50, "Quibblex +1 (414) 555-9921")]
     rows += [(100 + i, f"other words {i}") for i in range(300)]
     found = personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     terms = {r.doc_id: {s.found for s in r.spans if s.kind in ("general", "remove")} for r in found.collect()}
-    assert all(terms[i] == {"Zorblatt"} for i in range(40))
+    assert all(terms[i] == {name} for i in range(40))
     assert not any(terms[i] for i in terms if i >= 40)
 
 
