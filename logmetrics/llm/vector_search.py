@@ -29,7 +29,7 @@ from logmetrics.llm.common import saved
 SAMPLE = 20_000
 LIST_SIZE, MOST_LISTS = 1000, 1024
 PROBED_SHARE, LEAST_PROBES = 0.7, 10
-#: A list beyond this size is scanned by several tasks.
+#: About so many vectors of a list, and so many queries, meet in one task at most.
 SCAN_ROWS = 20_000
 COLUMNS = 16
 #: Strictness of the test: larger keeps more candidates. 2.1 errs once in a thousand.
@@ -111,6 +111,22 @@ def usable(embedding: str = "embedding") -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
+def deal(placed: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The vectors (``vec_id, embedding, list``) and the queries (``query_id, asked, bound,
+    lists``) in groups by ``list, part, block``. Each vector meets every query that looks into
+    its list once: vectors are dealt into parts, queries into blocks."""
+    blocks = max(int(np.ceil(asked.count() / SCAN_ROWS)), 1)
+    parts = saved(placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SCAN_ROWS).cast("int").alias("parts")), "vector-parts")
+    part, block = F.pmod(F.xxhash64("vec_id"), "parts").cast("int"), F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
+    items = placed.join(parts, "list").select("list", part.alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "embedding")
+    queries = (
+        asked.select("query_id", "asked", "bound", F.explode("lists").alias("list"))
+        .join(parts, "list")
+        .select("list", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), block.alias("block"), "query_id", "asked", "bound")
+    )
+    return items, queries
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest vectors found for each row of
     ``vectors`` (``vec_id``, ``embedding``) that ``is_query`` marks, itself left out.
@@ -143,15 +159,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         return pd.DataFrame({"lists": lists, "bound": [b for b, _, _ in known], "ids": [i for _, i, _ in known], "scores": [s for _, _, s in known]})
 
     placed = saved(good.withColumn("list", own_list("embedding")), "vector-lists")
-    parts = saved(placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SCAN_ROWS).cast("int").alias("parts")), "vector-parts")
-    items = placed.join(parts, "list").select("list", F.pmod(F.xxhash64("vec_id"), "parts").cast("int").alias("part"), "vec_id", "embedding")
     asked = placed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("asked"), probed("vec_id", "embedding").alias("to"))
     asked = saved(asked.select("query_id", "asked", "to.*"), "vector-queries")
-    queries = (
-        asked.select("query_id", "asked", "bound", F.explode("lists").alias("list"))
-        .join(parts, "list")
-        .select(F.col("list").alias("in_list"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("in_part"), "query_id", "asked", "bound")
-    )
+    items, queries = deal(placed, asked)
 
     def search(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": np.array([], np.int64), "vec_id": np.array([], np.int64), "score": np.array([], float)})]
@@ -164,7 +174,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": near_ids, "score": score}))
         return pd.concat(found, ignore_index=True)
 
-    hits = items.groupBy("list", "part").cogroup(queries.groupBy("in_list", "in_part")).applyInPandas(search, out)
+    hits = items.groupBy("list", "part", "block").cogroup(queries.groupBy("list", "part", "block")).applyInPandas(search, out)
     known = asked.select("query_id", F.explode(F.arrays_zip("ids", "scores")).alias("hit")).select("query_id", F.col("hit.ids").alias("vec_id"), F.col("hit.scores").alias("score"))
     hits = hits.unionByName(known).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -290,6 +290,17 @@ def test_every_query_gets_all_neighbours_though_lists_are_skipped(spark, monkeyp
     assert hits >= 0.9 * 10 * 100
 
 
+def test_groups_of_vectors_and_queries_stay_small_and_miss_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SCAN_ROWS", 50)
+    placed = spark.range(300).selectExpr("id AS vec_id", "array(1D) AS embedding", "0 AS list")
+    asked = spark.range(400).selectExpr("id AS query_id", "array(1D) AS asked", "1D AS bound", "array(0) AS lists")
+    items, queries = vector_search.deal(placed, asked)
+    group = ["list", "part", "block"]
+    assert all(max(r["count"] for r in side.groupBy(group).count().collect()) <= 100 for side in (items, queries))
+    pairs = items.join(queries, group).select("vec_id", "query_id")
+    assert pairs.count() == pairs.distinct().count() == 300 * 400
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == simhash.near_duplicates(none).count() == mixing.mix(none).count() == 0
