@@ -132,12 +132,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     ``vectors`` (``vec_id``, ``embedding``) that ``is_query`` marks, itself left out.
 
     ``score`` is the exact Euclidean distance in double precision; ties go to the smaller
-    vec_id. Null, zero and non-finite vectors, null ids and vectors of another length than
-    the sample's first take no part. An empty table gives an empty result."""
+    vec_id. Null, zero and non-finite vectors, null ids and vectors of another than the
+    most frequent length take no part. An empty table gives an empty result."""
     spark = vectors.sparkSession
     good = vectors.where(usable() & F.col("vec_id").isNotNull()).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
-    first = good.orderBy(F.xxhash64("vec_id"), "vec_id").select(F.size("embedding")).head()
-    good = good.where(F.size("embedding") == (first[0] if first else 0))
+    usual = good.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").head()
+    good = good.where(F.size("embedding") == (usual["length"] if usual else 0))
     index = build_index(good, k)
     out = "query_id long, vec_id long, score double"
     if index is None:

@@ -290,6 +290,14 @@ def test_every_query_gets_all_neighbours_though_lists_are_skipped(spark, monkeyp
     assert hits >= 0.9 * 10 * 100
 
 
+def test_no_single_vector_sets_the_length(spark):
+    x = np.random.default_rng(2).normal(size=(40, 8))
+    rows = lambda short: [(i, v[: 3 if i == short else 8].tolist()) for i, v in enumerate(x)]
+    first = spark.range(40).orderBy(F.xxhash64("id")).first()[0]
+    vectors = spark.createDataFrame(rows(first), "vec_id long, embedding array<double>")
+    assert vector_search.nearest(vectors, F.lit(True)).count() == 39 * 10
+
+
 def test_groups_of_vectors_and_queries_stay_small_and_miss_no_pair(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SCAN_ROWS", 50)
     placed = spark.range(300).selectExpr("id AS vec_id", "array(1D) AS embedding", "0 AS list")
