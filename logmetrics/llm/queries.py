@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmetrics.llm import exact_dedup, mixing, personal_data, sentencepiece, simhash, token_files, toxicity, url_rules, vector_search
+from logmetrics.llm import exact_dedup, license_notices, mixing, personal_data, phrases, sentencepiece, simhash, token_files, toxicity, url_rules, vector_search
 from logmetrics.plans.workspace import fresh_dir
 
 #: Verdict, host and path of the site rules.
@@ -96,3 +96,13 @@ def sentencepiece_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = table(spark, sf_dir, "documents").select("doc_id", "text")
     tokens = sentencepiece.encode_documents(docs, tokenizer_path("piece_bpe_32k.model"), verified="same_text")
     return tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "same_text")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that each document names."""
+    return license_notices.license_summary(table(spark, sf_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words meet most often beyond chance."""
+    return phrases.collocations(table(spark, sf_dir, "documents"))
