@@ -12,9 +12,10 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,18 +67,19 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     under ``path`` in ascending doc_id order, null ids first. Rows that repeat an id are
     ordered by a hash of their text. An empty table gives files without rows."""
 
-    def tokenize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end, offset = word_encoder(tokenizer_file), np.array([end_id], np.int32).tobytes(), 0
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.iloc[at : at + TEXTS_AT_ONCE]
-                ids = [np.frombuffer(x + end, np.int32) for x in encode([t or "" for t in part["text"]])]
-                ends = offset + np.cumsum([len(x) for x in ids])
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "token_ids": ids, "offset": np.r_[offset, ends[:-1]]})
-                offset = int(ends[-1])
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = encode([t or "" for t in part.column("text").to_pylist()])
+                ends = np.cumsum([len(x) // 4 + 1 for x in ids])
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(np.frombuffer(b"".join([x + end for x in ids]), np.int32)))
+                yield pa.record_batch([part.column("doc_id"), lists, pa.array(offset + np.r_[0, ends[:-1]])], names=["doc_id", "token_ids", "offset"])
+                offset += int(ends[-1])
 
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange("doc_id", "tie")
-    tokens = ordered.sortWithinPartitions("doc_id", "tie").select("doc_id", "text").mapInPandas(tokenize, FILE_DDL)
+    tokens = ordered.sortWithinPartitions("doc_id", "tie").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenize, FILE_DDL)
     tokens.write.option("orc.bloom.filter.columns", "doc_id").option("orc.row.index.stride", "1000").orc(path)
 
 
@@ -94,16 +96,20 @@ def token_positions(spark: SparkSession, path: str) -> DataFrame:
     Files follow each other by the number in their name. The window runs over one row
     for each file."""
 
-    @F.pandas_udf("long")
-    def crc32(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(x, "<u4").tobytes()) for x in ids], dtype="int64")
-
-    rows = read_tokens(spark, path).withColumn("file", F.col("_metadata.file_name"))
-    rows = rows.select("file", "doc_id", "offset", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("token_ids")
+            ids, ends = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy().tolist()
+            sums = [zlib.crc32(ids[a:b]) for a, b in pairwise(ends)]
+            yield pa.record_batch([*batch.columns[:-1], pa.array(sums, pa.int64())], names=[*batch.schema.names[:-1], "ids_crc32"])
+
+    tokens = read_tokens(spark, path).withColumn("file", F.col("_metadata.file_name"))
+    rows = tokens.select("file", "doc_id", "offset", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    summed = rows.mapInArrow(checksums, "file string, doc_id long, offset long, n_tokens long, ids_crc32 long")
     number = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("file").agg(F.max(F.col("offset") + F.col("n_tokens")).alias("ids"))
     files = files.select("file", F.coalesce(F.sum("ids").over(earlier), F.lit(0)).alias("base"))
-    return rows.withColumn("ids_crc32", crc32("token_ids")).join(F.broadcast(files), "file").select(
+    return summed.join(F.broadcast(files), "file").select(
         "doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"
     )
