@@ -18,6 +18,7 @@ Everything runs as DataFrame expressions. Positions are in characters, end exclu
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,8 @@ GENERALISE, REMOVE = 0.8, 0.95
 #: How many pairs of term and entity may pass by chance, over all pairs of those seen twice
 #: or more. What is seen once can never be told from chance.
 CHANCE = 0.05
+#: Matches whose lengths are summed up together.
+GROUP = 64
 SPANS = "array<struct<kind: string, start: int, end: int, found: string>>"
 TERM = r"\p{L}+"
 
@@ -55,19 +58,36 @@ def _valid(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def pattern_spans(text: Column, pattern: Column) -> Column:
-    """``start, end, found`` of each match, from the lengths of matches and the gaps between."""
-    gaps, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start: int, end: int, found: string>>").alias("spans"))
+    """``start, end, found`` of each match, from the lengths of matches and the gaps between.
+
+    Lengths are summed up in groups of ``GROUP``, and then inside each group, which takes
+    nearly constant time for each match however many a text has."""
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"))
+    total = lambda numbers: F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
+    group = lambda numbers, i: F.slice(numbers, i * GROUP + 1, F.lit(GROUP))
+
+    def starts(lengths: Column) -> Column:
+        """Where each match's gap starts."""
+        groups = F.transform(F.sequence(F.lit(0), F.floor(F.size(lengths) / GROUP).cast("int")), lambda i: total(group(lengths, i)))
+        before = F.aggregate(groups, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+        inside = lambda i, place: total(F.slice(lengths, i * GROUP + 1, place % GROUP))
+        start = lambda place, before: F.get(before, F.floor(place / GROUP).cast("int")) + inside(F.floor(place / GROUP).cast("int"), place)
+        return _once(before, lambda b: F.transform(lengths, lambda _, place: start(place, b)))
 
-    def place(so_far: Column, pair: Column) -> Column:
-        at = so_far["at"] + F.length(pair["gap"])
-        end = at + F.length(pair["found"])
-        span = F.struct(at.alias("start"), end.alias("end"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(so_far["spans"], span).alias("spans"))
+    def spans(p: Column) -> Column:
+        lengths = F.transform(p["found"], lambda m, i: F.length(F.get(p["gaps"], i)) + F.length(m))
+        place = lambda at: F.transform(p["found"], lambda m, i: F.struct(
+            (F.get(at, i) + F.length(F.get(p["gaps"], i))).alias("start"),
+            (F.get(at, i) + F.length(F.get(p["gaps"], i)) + F.length(m)).alias("end"), m.alias("found")))
+        return _once(_once(lengths, starts), place)
 
-    pairs = F.transform(found, lambda m, i: F.struct(F.get(gaps, i).alias("gap"), m.alias("found")))
-    return F.aggregate(pairs, start, place, lambda x: x["spans"])
+    return _once(parts, spans)
 
 
 def entity_spans(text: Column) -> Column:
@@ -142,8 +162,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     found = rows.where(F.col("text").isNotNull())
     reveals = revealing_terms(found, docs)
     reveals = saved(reveals.groupBy("entity").agg(F.collect_list(F.struct("term", "share")).alias("terms")), "revealing-terms")
-    mentions = found.select("row", _terms(F.col("text")).alias("own"), F.explode(F.array_distinct(F.transform("base", entity_name))).alias("entity"))
-    told = mentions.join(reveals, "entity").select("row", F.explode(F.filter("terms", lambda t: F.array_contains("own", t["term"]))).alias("t"))
+    mentions = found.select("row", F.explode(F.array_distinct(F.transform("base", entity_name))).alias("entity"))
+    told = mentions.join(reveals, "entity").select("row", F.explode("terms").alias("t"))
     told = told.groupBy("row", "t.term").agg(F.max("t.share").alias("share")).groupBy("row").agg(
         F.array_sort(F.collect_list(F.when(F.col("share") < REMOVE, F.col("term")))).alias("general"),
         F.array_sort(F.collect_list(F.when(F.col("share") >= REMOVE, F.col("term")))).alias("remove"),
