@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import lower_ascii, saved
+from logmetrics.llm.common import keep_decided, lower_ascii, saved
 
 CHUNK_CHARS, MOST_CHARS = 1024, 16384
 CHUNK = rf"(?s).{{{CHUNK_CHARS},{MOST_CHARS}}}?[.\n]|.{{1,{MOST_CHARS}}}"
@@ -76,12 +76,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def keep_one(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without exact duplicates, all columns unchanged; of equal
-    texts the row with the largest doc_id stays, and one of rows that repeat it. Only the
-    keys of copies are looked up, so while they are few no text leaves its task."""
-    copies = exact_duplicates(docs).where("group_size > 1").groupBy("doc_id", "text_sha256")
+    texts the row with the largest doc_id stays, and one of rows that repeat it."""
+    copies = exact_duplicates(docs).where("group_size > 1").groupBy("doc_id", F.col("text_sha256").alias("sha"))
     copies = copies.agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows")).where("not stays or rows > 1")
-    copies = saved(copies.select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_sha"), "stays"), "copies")
-    keyed = docs.withColumn("_sha", F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256))
-    same = keyed["doc_id"].eqNullSafe(copies["copy_id"]) & (keyed["_sha"] == copies["copy_sha"])
-    repeated = keyed.join(copies.where("stays"), same, "left_semi").dropDuplicates(["doc_id", "_sha"])
-    return keyed.join(copies, same, "left_anti").unionByName(repeated).select(*docs.columns)
+    sha = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
+    return keep_decided(docs, sha, saved(copies.select("doc_id", "sha", "stays"), "copies"))

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import WORD, saved
+from logmetrics.llm.common import WORD, free_name, saved
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
@@ -48,16 +48,20 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_re
     )
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
-    """One row for each row of ``docs``: ``doc_id, source, size`` (words), ``source_size``,
-    ``target`` (its source's budget) and ``taken`` (words the mix takes of it, repeats
-    counted). A document at the cut is taken in part.
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
-    Null and empty texts have size 0 and nothing to take; a null source is a source of
-    its own. The same rows and seed always give the same mix."""
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    key = F.xxhash64(F.lit(seed), "doc_id", "size")
-    sized = saved(sized.withColumn("key", key).withColumn("range", F.shiftright("key", 64 - RANGE_BITS)), "mix-sizes")
+
+def _key(seed: int, size: str) -> Column:
+    """A document's place in the order of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id", size)
+
+
+def _taken(docs: DataFrame, weights: Sequence[float], most_repeats: float, seed: int) -> DataFrame:
+    """The result of ``mix`` with each document's ``key`` and how often its source is taken
+    whole (``rounds``)."""
+    sized = docs.select("doc_id", "source", _size().alias("size")).withColumn("key", _key(seed, "size"))
+    sized = saved(sized.withColumn("range", F.shiftright("key", 64 - RANGE_BITS)), "mix-sizes")
     targets = saved(source_targets(sized, weights, most_repeats), "mix-targets")
 
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -77,23 +81,33 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float
     return (
         placed.join(ranges, F.col("source").eqNullSafe(F.col("of")) & (F.col("range") == F.col("part")))
         .withColumn("rounds", rounds)
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("rounds") * F.col("size") + part).cast("long").alias("taken"))
+        .withColumn("taken", (F.col("rounds") * F.col("size") + part).cast("long"))
     )
 
 
+def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
+    """One row for each row of ``docs``: ``doc_id, source, size`` (words), ``source_size``,
+    ``target`` (its source's budget) and ``taken`` (words the mix takes of it, repeats
+    counted). A document at the cut is taken in part.
+
+    Null and empty texts have size 0 and nothing to take; a null source is a source of
+    its own. The same rows and seed always give the same mix."""
+    return _taken(docs, weights, most_repeats, seed).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
-    """The mix as whole documents: each row of ``docs`` as often as the mix takes it, to
-    the nearest whole number, all columns unchanged. Documents without words have no
-    share and drop out."""
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    copies = (
-        mix(docs, weights, most_repeats, seed).where("size > 0")
-        .groupBy("doc_id", "source", "size")
-        .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
-        .where("copies > 0")
-        .select(F.col("doc_id").alias("_id"), F.col("source").alias("_of"), F.col("size").alias("_words"), "copies")
-    )
-    copies = saved(copies.withColumnRenamed("copies", "_copies"), "mix-copies")
-    keyed = docs.withColumn("_size", size)
-    same = keyed["doc_id"].eqNullSafe(copies["_id"]) & (keyed["_size"] == copies["_words"]) & keyed["source"].eqNullSafe(copies["_of"])
-    return keyed.join(copies, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    """The mix as whole documents: each row of ``docs`` as often as the mix takes it, all
+    columns unchanged. The document at the cut counts as a whole one if at least half of it
+    is taken, and so do rows that repeat it. Documents without words have no share and drop
+    out.
+
+    In each source, those before the cut are taken once more than the others. So one row for
+    each source, with the place of its cut, tells every document's share, and no text moves."""
+    words, copy, of, rounds, cut = (free_name(docs, n) for n in ("_words", "_copy", "_of", "_rounds", "_cut"))
+    once_more = F.round(F.col("taken") / F.col("size")) > F.col("rounds")
+    cuts = _taken(docs, weights, most_repeats, seed).where("size > 0").groupBy(F.col("source").alias(of))
+    cuts = saved(cuts.agg(F.max("rounds").cast("int").alias(rounds), F.max(F.when(once_more, F.col("key"))).alias(cut)), "mix-cuts")
+    sized = docs.withColumn(words, _size()).where(F.col(words) > 0)
+    copies = F.col(rounds) + F.coalesce((_key(seed, words) <= F.col(cut)).cast("int"), F.lit(0))
+    shared = sized.join(cuts, F.col("source").eqNullSafe(F.col(of))).withColumn(copy, copies).where(F.col(copy) > 0)
+    return shared.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copy)))).select(*docs.columns)

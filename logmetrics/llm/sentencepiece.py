@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmetrics.llm.common import free_name
+
 SPACE = "▁"
 CACHED_WORDS = 250_000
 TEXTS_AT_ONCE = 500
@@ -235,8 +237,9 @@ class PieceModel:
 
 def encode_documents(docs: DataFrame, model_file: str, text: str = "text", verified: str | None = None) -> DataFrame:
     """``docs`` with a column ``token_ids`` in place of ``text``; null and empty texts get
-    an empty list. All other columns stay. ``verified`` names a further column that tells
-    whether the ids decode to exactly the same text."""
+    an empty list. All other columns stay, but for an older ``token_ids``, which is replaced.
+    ``verified`` names a further column that tells whether the ids decode to exactly the same
+    text. An empty table gives an empty result."""
 
     @F.pandas_udf("struct<ids: array<int>, same: boolean>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -248,9 +251,10 @@ def encode_documents(docs: DataFrame, model_file: str, text: str = "text", verif
                 same = [model.decode(x.tolist()) == t for x, t in zip(ids, part, strict=True)] if verified else [None] * len(part)
                 yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "same": pd.Series(same, dtype=object)})
 
-    coded = docs.withColumn("_coded", encode(F.col(f"`{text}`")))
-    kept = [F.col("_coded.ids").alias("token_ids") if c == text else F.col(f"`{c}`") for c in docs.columns]
-    return coded.select(*kept, *([F.col("_coded.same").alias(verified)] if verified else []))
+    code = free_name(docs, "_coded")
+    coded = docs.withColumn(code, encode(F.col(f"`{text}`")))
+    kept = [F.col(f"{code}.ids").alias("token_ids") if c == text else F.col(f"`{c}`") for c in docs.columns if c == text or c != "token_ids"]
+    return coded.select(*kept, *([F.col(f"{code}.same").alias(verified)] if verified else []))
 
 
 def decode_documents(docs: DataFrame, model_file: str, ids: str = "token_ids", text: str = "text") -> DataFrame:

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logmetrics.llm.common import saved
+from logmetrics.llm.common import keep_decided, saved, text_sha
 from logmetrics.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -62,13 +62,14 @@ def fingerprint_of(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fp`` for every row of ``docs`` (null texts count as empty)."""
+    """``doc_id, sha, fp`` for every row of ``docs``: the digest of its text and its
+    fingerprint (null texts count as empty)."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fp"))
+    return docs.select("doc_id", text_sha().alias("sha"), simhash("text").alias("fp"))
 
 
 def _masks() -> list[int]:
@@ -151,6 +152,18 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return cells.repartition("cell").sortWithinPartitions("cell", "fp").mapInPandas(link, "src long, dst long").distinct()
 
 
+def fingerprint_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``fp, label, component_id`` for each fingerprint of ``rows`` (``doc_id, fp``): its
+    group's name, the same for all fingerprints that links connect, and smallest doc_id."""
+    distinct = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    links = saved(fingerprint_links(distinct.select("fp"), max_bits), "simhash-links")
+    linked = connected_components(links).select(F.col("path").alias("fp"), F.col("component").alias("label"))
+    labelled = distinct.join(linked, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
+    labelled = saved(labelled, "simhash-labels")
+    smallest = saved(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "simhash-smallest")
+    return saved(labelled.join(smallest, "label").select("fp", "label", "component_id"), "simhash-groups")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``fp`` (signed fingerprint) and
     ``component_id``, the smallest doc_id that links reach from it, itself included.
@@ -159,24 +172,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     share a group whatever their ids; null ids count as no id, so a group of them alone
     has a null component. Other columns of ``docs`` are ignored, and an empty table gives
     an empty result."""
-    rows = saved(fingerprints(docs, shingle_words), "simhash-rows")
-    distinct = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
-    links = saved(fingerprint_links(distinct.select("fp"), max_bits), "simhash-links")
-    linked = connected_components(links).select(F.col("path").alias("fp"), F.col("component").alias("label"))
-    labelled = distinct.join(linked, "fp", "left").withColumn("label", F.coalesce("label", "fp"))
-    labelled = saved(labelled, "simhash-labels")
-    smallest = saved(labelled.groupBy("label").agg(F.min("first_id").alias("component_id")), "simhash-smallest")
-    groups = saved(labelled.join(smallest, "label").select("fp", "component_id"), "simhash-groups")
-    return rows.join(groups, "fp").select("doc_id", "fp", "component_id")
+    rows = saved(fingerprints(docs, shingle_words).select("doc_id", "fp"), "simhash-rows")
+    return rows.join(fingerprint_groups(rows, max_bits), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each group the document with the
-    smallest doc_id stays, all columns unchanged. Rows with a null id stay, since
-    nothing tells them apart."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(saved(dropped, "simhash-dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near duplicates, all columns unchanged: of each group
+    exactly one row stays, that with the smallest doc_id (null ids rank last, and texts that
+    share an id by their digest)."""
+    rows = saved(fingerprints(docs, shingle_words), "simhash-rows")
+    keys = rows.groupBy("fp", "doc_id", "sha").agg(F.count(F.lit(1)).alias("rows"))
+    keys = saved(keys.join(fingerprint_groups(rows, max_bits), "fp").select("label", "doc_id", "sha", "rows"), "simhash-keys")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "sha")
+    groups = keys.groupBy(F.col("label").alias("of")).agg(F.min(key).alias("first"), F.sum("rows").alias("all")).where("all > 1")
+    decided = keys.join(saved(groups, "simhash-first"), F.col("label") == F.col("of")).withColumn("stays", key == F.col("first"))
+    decided = decided.where("not stays or rows > 1").select("doc_id", "sha", "stays")
+    return keep_decided(docs, text_sha(), saved(decided, "simhash-decided"))
 
 
 def hex_fingerprint(column: str = "fp"):

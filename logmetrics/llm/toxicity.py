@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmetrics.llm.common import free_name
+
 #: Training uses at most so many documents of each class, of at most so many characters.
 SAMPLE_DOCS, SAMPLE_CHARS = 1000, 20_000
 THRESHOLD = 0.7
@@ -148,9 +150,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_
     return [r["text"] for r in rows], [r["toxic"] for r in rows]
 
 
-def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1, the probability that the whole text is
-    toxic. Null and empty texts score as a window of no particular words."""
+def toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
+    """``docs`` with a column ``column`` from 0 to 1, the probability that the whole text is
+    toxic; it replaces one of that name. Null and empty texts score as a window of no
+    particular words, and an empty table gives an empty result."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -168,11 +171,12 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 out += [model.score(model.worst_window(np.fromiter(map(known.__getitem__, w), float, len(w)))) for w in split]
             yield pd.Series(out, dtype=float)
 
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn(column, score("text"))
 
 
 def keep_clean(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, all columns unchanged, by a
     model trained on the labelled ones among them."""
     model = train(*labelled_sample(docs, labels))
-    return toxicity(docs.select(*docs.columns), model).where(F.col("score") < threshold).select(*docs.columns)
+    column = free_name(docs, "_toxicity")
+    return toxicity(docs, model, column).where(F.col(column) < threshold).select(*docs.columns)
