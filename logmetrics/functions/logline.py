@@ -232,6 +232,21 @@ def numeric_size(size: Column) -> Column:
     return F.when(size.rlike("^[0-9]{1,18}$"), size.cast("long"))
 
 
+_SECONDS = f"{UNICODE}^{WHITESPACE}*+([0-9]{{1,9}}(?:\\.[0-9]{{1,9}})?){WHITESPACE}*+\\z"
+
+
+def request_seconds(value: Column) -> Column:
+    """The request time that some servers write behind the user agent, as DECIMAL(18,9);
+    NULL when a line of the combined layout ends otherwise."""
+    rest = F.regexp_replace(value, F.lit(LINE_PATTERN), F.lit(""))
+    return F.nullif(F.regexp_extract(rest, _SECONDS, 1), F.lit("")).cast("decimal(18,9)")
+
+
+def page(path: Column) -> Column:
+    """A path without its query string."""
+    return F.substring_index(path, "?", 1)
+
+
 def final_name(key: Column) -> Column:
     """Text after the last '/' of an object key."""
     return F.regexp_extract(key, "[^/]*$", 0)

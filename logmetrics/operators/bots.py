@@ -8,12 +8,14 @@ client, never on requests.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmetrics.functions import logline as L
@@ -179,6 +181,51 @@ def score_clients(
     return out
 
 
+#: Scores are ranked within so many equal ranges, and the ranges by their sums.
+SCORE_RANGES = 1000
+
+
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """One row with ``auc`` (the share of pairs of a bot and a human whose scores stand in
+    that order, ties counting half; NULL without both) and ``accuracy`` of
+    ``is_bot, bot_probability, predicted_bot``."""
+    by_score = scored.groupBy("bot_probability").agg(
+        F.count_if("is_bot").alias("bots"), F.count_if(~F.col("is_bot")).alias("humans"),
+        F.count_if(F.col("is_bot") == F.col("predicted_bot")).alias("right"),
+    ).withColumn("range", F.floor(F.col("bot_probability") * SCORE_RANGES))
+    below = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = by_score.groupBy("range").agg(F.sum("humans").alias("humans")).select("range", F.coalesce(F.sum("humans").over(below), F.lit(0)).alias("below"))
+    within = Window.partitionBy("range").orderBy("bot_probability").rowsBetween(Window.unboundedPreceding, -1)
+    lower = F.coalesce(F.sum("humans").over(within), F.lit(0))
+    won = by_score.withColumn("lower", lower).join(ranges, "range").withColumn("won", F.col("bots") * (F.col("below") + F.col("lower") + F.col("humans") / 2))
+    pairs = F.sum("bots") * F.sum("humans")
+    return won.agg(
+        F.when(pairs > 0, F.sum("won") / pairs).alias("auc"), (F.sum("right") / (F.sum("bots") + F.sum("humans"))).alias("accuracy")
+    )
+
+
+def holdout_by_time(profiles: DataFrame, labels: DataFrame, cutoff: dt.datetime, kind: str = "logistic") -> DataFrame:
+    """Train on the labels set before ``cutoff`` and score the clients labelled later:
+    ``ip_address, is_bot, bot_probability, predicted_bot``, and on each row the ``auc`` and
+    ``accuracy`` over all of them.
+
+    Without both classes to train on, every client gets the share of bots among the training
+    labels (one half without any)."""
+    known = labels.where("is_bot IS NOT NULL")
+    early = known.where(F.col("labeled_at") < F.lit(cutoff))
+    late = known.where(F.col("labeled_at") >= F.lit(cutoff)).select("ip_address", "is_bot")
+    held_out = profiles.join(late, "ip_address")
+    training = _labelled(profiles, early)
+    classes = training.agg(F.count_if(F.col("label") == 1).alias("bots"), F.count_if(F.col("label") == 0).alias("humans")).head()
+    if classes["bots"] and classes["humans"]:
+        scores = predict_bots(_classifier(kind).fit(training), held_out)
+    else:
+        share = F.lit(1.0 if classes["bots"] else 0.0 if classes["humans"] else 0.5)
+        scores = held_out.select("ip_address", share.alias("bot_probability"), (share >= 0.5).alias("predicted_bot"))
+    scored = late.join(scores, "ip_address")
+    return scored.crossJoin(F.broadcast(ranking_quality(scored)))
+
+
 def cluster_clients(profiles: DataFrame, k: int = 6, seed: int = 5) -> DataFrame:
     """K-means clusters of standardized traffic profiles: ``ip_address, cluster`` plus
     the profile columns, to tell crawlers, scanners and shoppers apart."""

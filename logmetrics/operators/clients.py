@@ -75,3 +75,19 @@ def traffic_spikes(
         daily.select("date", key, "value", baseline.alias("baseline"))
         .where((F.col("value") >= F.lit(floor)) & (F.col("value") >= F.lit(float(ratio)) * F.col("baseline")))
     )
+
+
+def retention_weekly(logs: DataFrame, key: str = "ip_address") -> DataFrame:
+    """Per cohort, the clients first seen in one week (from Monday), and each week with
+    requests of theirs: ``cohort_week, weeks_later, cohort_clients, active_clients,
+    retention``. The week 0 of a cohort has all its clients."""
+    weeks = logs.select(key, F.trunc(metrics.as_date("date"), "week").alias("week")).distinct()
+    seen = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy(key)))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    active = seen.groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("active_clients"))
+    first = F.max(F.when(F.col("weeks_later") == 0, F.col("active_clients"))).over(Window.partitionBy("cohort_week"))
+    shares = active.withColumn("cohort_clients", first)
+    return shares.select(
+        "cohort_week", "weeks_later", "cohort_clients", "active_clients",
+        (F.col("active_clients") / F.col("cohort_clients")).alias("retention"),
+    )

@@ -7,7 +7,10 @@ exactly when the cleaning job keeps it, repeated rows included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import string
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmetrics.functions import logline as L
@@ -144,3 +147,99 @@ def parse_quality_by_object(lines: DataFrame) -> DataFrame:
         F.count_if(r == F.lit(cleaning.REASON_NO_MATCH)).alias("unmatched"),
         F.count_if(r == F.lit(cleaning.REASON_BAD_TIMESTAMP)).alias("bad_timestamp"),
     )
+
+
+#: Rank accuracy of the quantiles of request times: errors stay under a thousandth of the rows.
+TIME_ACCURACY = 1000
+
+
+def slow_pages(lines: DataFrame) -> DataFrame:
+    """Timed requests per page: ``requests``, ``total_seconds`` and the times at the median,
+    the 95th and the 99th percentile, which occur among them. Lines without a request time
+    are left out. A page's quantiles come from mergeable summaries of fixed size, so a page
+    with most requests is summed up by all tasks."""
+    kept = cleaning.kept_lines(lines)
+    timed = kept.select(L.page(L.request_path(F.col("request"))).alias("page"), L.request_seconds(F.col("value")).alias("seconds"))
+    quantiles = F.percentile_approx(F.col("seconds").cast("double"), [0.5, 0.95, 0.99], TIME_ACCURACY)
+    pages = timed.where("seconds IS NOT NULL").groupBy("page").agg(
+        F.count(F.lit(1)).alias("requests"), F.sum("seconds").cast("double").alias("total_seconds"), quantiles.alias("q")
+    )
+    return pages.select("page", "requests", "total_seconds", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p95", "p99"))])
+
+
+def request_rates(lines: DataFrame) -> DataFrame:
+    """Per client: the minutes with requests, and the median and 99th percentile of requests
+    in such a minute (the smallest count that enough minutes do not exceed).
+
+    Minutes with equal counts are summed up before a client's counts are put in order, so
+    even a client that is always active has few rows there."""
+    kept = cleaning.kept_lines(lines, instant=True)
+    minute = F.floor(F.unix_seconds("instant") / 60)
+    minutes = kept.groupBy(F.col("client").alias("ip_address"), minute.alias("minute")).agg(F.count(F.lit(1)).alias("rate"))
+    counts = minutes.groupBy("ip_address", "rate").agg(F.count(F.lit(1)).alias("minutes"))
+    client = Window.partitionBy("ip_address")
+    ordered = counts.withColumn("all", F.sum("minutes").over(client)).withColumn("upto", F.sum("minutes").over(client.orderBy("rate")))
+    rate = lambda percent: F.min(F.when(100 * F.col("upto") >= percent * F.col("all"), F.col("rate")))
+    return ordered.groupBy("ip_address").agg(
+        F.max("all").alias("active_minutes"), rate(50).alias("median_rate"), rate(99).alias("p99_rate")
+    )
+
+
+def probing_clients(lines: DataFrame, threshold: int = 5, span: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """Clients that asked for ``threshold`` or more different missing pages (status 404)
+    within ``span``: when they first had (``first_reached``), the most pages within any such
+    span, and all their probes.
+
+    A page counts from a probe on until ``span`` has passed without another. So each client
+    has a step up or down where a page comes or goes, and the running sum of the steps is the
+    number of pages. It is summed by day first, so a scanner's days are worked on apart."""
+    kept = cleaning.kept_lines(lines, instant=True).where("status = '404'")
+    probes = kept.groupBy(
+        F.col("client").alias("ip_address"), L.page(L.request_path(F.col("request"))).alias("page"), F.unix_seconds("instant").alias("at")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    seconds, same = int(span.total_seconds()), Window.partitionBy("ip_address", "page").orderBy("at")
+    new = F.coalesce(F.col("at") - F.lag("at").over(same) >= seconds, F.lit(True))
+    last = F.coalesce(F.lead("at").over(same) - F.col("at") >= seconds, F.lit(True))
+    step = lambda at, up, n: F.struct(at.alias("at"), F.lit(up).alias("up"), n.alias("n"))
+    steps = F.array(
+        F.when(F.col("new"), step(F.col("at"), 1, F.col("n"))).otherwise(step(F.col("at"), 0, F.col("n"))),
+        F.when(F.col("last"), step(F.col("at") + seconds, -1, F.lit(0).cast("long"))),
+    )
+    moves = probes.withColumn("new", new).withColumn("last", last).select("ip_address", F.explode(F.array_compact(steps)).alias("s"))
+    moves = moves.groupBy("ip_address", F.floor(F.col("s.at") / 86400).alias("day"), F.col("s.at").alias("at")).agg(
+        F.sum("s.up").alias("up"), F.sum("s.n").alias("n")
+    )
+    day = Window.partitionBy("ip_address").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moves.groupBy("ip_address", "day").agg(F.sum("up").alias("up")).select("ip_address", "day", F.coalesce(F.sum("up").over(day), F.lit(0)).alias("before"))
+    within = Window.partitionBy("ip_address", "day").orderBy("at")
+    pages = moves.withColumn("pages", F.sum("up").over(within)).join(days, ["ip_address", "day"]).withColumn("pages", F.col("pages") + F.col("before"))
+    return pages.groupBy("ip_address").agg(
+        F.timestamp_seconds(F.min(F.when(F.col("pages") >= threshold, F.col("at")))).alias("first_reached"),
+        F.max("pages").alias("most_pages"), F.sum("n").alias("probes"),
+    ).where("first_reached IS NOT NULL")
+
+
+def product_view_sources(lines: DataFrame, prefix: str = "/p/", days: int = 7) -> DataFrame:
+    """Views of each product page by the outside site or app that last brought the client, at
+    most ``days`` days before (``source`` is NULL without one).
+
+    Requests are folded by client and second first. The last source within a day and the last
+    one of earlier days are found apart, so no client's history is put in order as a whole."""
+    kept = cleaning.kept_lines(lines, instant=True)
+    site = F.translate(F.substring_index("referrer", "/", 3), string.ascii_uppercase, string.ascii_lowercase)
+    outside = F.when(site.contains("://") & (site != L.SITE_ORIGIN), site)
+    path = L.request_path(F.col("request"))
+    rows = kept.select(F.col("client").alias("ip_address"), F.unix_seconds("instant").alias("at"), outside.alias("site"), F.when(path.startswith(prefix), L.page(path)).alias("page"))
+    rows = rows.where("site IS NOT NULL OR page IS NOT NULL")
+    per_page = rows.groupBy("ip_address", "at", "page").agg(F.count(F.lit(1)).alias("views"), F.min("site").alias("site"))
+    second = Window.partitionBy("ip_address", "at")
+    came = F.min("site").over(second)
+    per_page = per_page.withColumn("day", F.floor(F.col("at") / 86400)).withColumn("came", F.when(came.isNotNull(), F.struct("at", came.alias("site"))))
+    by_day = per_page.groupBy("ip_address", "day").agg(F.max("came").alias("came"))
+    before = Window.partitionBy("ip_address").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = by_day.select("ip_address", "day", F.max("came").over(before).alias("earlier"))
+    so_far = Window.partitionBy("ip_address", "day").orderBy("at")
+    views = per_page.withColumn("came", F.max("came").over(so_far)).join(by_day, ["ip_address", "day"]).where("page IS NOT NULL")
+    last = F.coalesce("came", "earlier")
+    source = F.when(F.col("at") - last["at"] <= days * 86400, last["site"])
+    return views.groupBy("page", source.alias("source")).agg(F.sum("views").alias("views"))

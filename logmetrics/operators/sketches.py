@@ -49,16 +49,28 @@ def approx_quantiles_daily(
     return agg.select("date", *[F.col("q")[i].alias(name) for i, name in enumerate(quantiles)])
 
 
-def approx_top_daily(logs: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """Each day's ``n`` heaviest values of ``key`` with their counts as ``estimate``.
-
-    Counting runs as Spark's partial-then-final hash aggregation, whose memory per
-    task is bounded by spilling; the estimates are therefore exact, which is within
-    any error a heavy-hitter sketch would allow.
-    """
-    daily = metrics.daily_counts(logs, key)
-    ranked = metrics.top_n(daily, "date", key, n)
-    return ranked.select("date", key, F.col("value").alias("estimate"), "rank")
+#: Values that a day's summary follows. Counts are off by at most 3.5 / 2048 of the day's rows.
+TRACKED = 1000
+#: Draws of a value from a day without heavy ones.
+DRAWS = 16
+
+
+def approx_top_daily(logs: DataFrame, key: str, n: int = 5, tracked: int = TRACKED) -> DataFrame:
+    """Each day's ``n`` heaviest values of ``key`` with their estimated counts: ``date, key,
+    estimate, rank``.
+
+    A day is summed up by a mergeable summary of fixed size (frequent items), whatever number
+    of values it has, so one row for each task and day is shuffled. It lists only values that
+    are surely heavy. On flat days these may be fewer than ``n``; then any others are as good,
+    and some are drawn by hash."""
+    tops = logs.groupBy("date").agg(F.call_function("approx_top_k", F.col(key), F.lit(n), F.lit(tracked)).alias("top"))
+    tops = tops.persist()
+    heavy = tops.select("date", F.explode("top").alias("t")).select("date", F.col("t.item").alias(key), F.col("t.count").alias("estimate"))
+    flat = tops.where(F.size("top") < n).select("date")
+    drawn = [F.max(F.struct(F.xxhash64(F.lit(i), key), key))[key] for i in range(DRAWS)]
+    others = logs.join(flat, "date").groupBy("date").agg(F.array(*drawn).alias("drawn")).select("date", F.explode("drawn").alias(key))
+    listed = heavy.union(others.select("date", key, F.lit(1).cast("long"))).groupBy("date", key).agg(F.max("estimate").alias("estimate"))
+    return metrics.top_n(listed, "date", key, n, "estimate").select("date", key, "estimate", "rank")
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ checkpoint folder and return what they stored, read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 from logmetrics.functions import logline as L
 from logmetrics.operators import bots, breakdowns, cleaning, clients, forecast, graph, metrics, objects, sessions, sketches
 from logmetrics.operators import lines as line_reports
-from logmetrics.plans import jobs, maintenance, workspace
-from logmetrics.sources import storage, tables
+from logmetrics.plans import jobs, maintenance, upkeep, workspace
+from logmetrics.sources import storage, tables, versions
 from logmetrics.streaming import jobs as stream_jobs
 
 
@@ -195,6 +196,11 @@ def new_clients_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return clients.new_clients_daily(_archive(spark, data_dir))
 
 
+def client_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients by the week they first appeared, and how many return in each later week."""
+    return clients.retention_weekly(_archive(spark, data_dir))
+
+
 def traffic_spikes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client days far above the client's own recent daily average."""
     return clients.traffic_spikes(_archive(spark, data_dir))
@@ -303,6 +309,30 @@ def top_user_agents_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_reports.top_user_agents_daily(_lines(spark, data_dir))
 
 
+def slow_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page with timed requests: their number, total seconds, and the median, 95th and
+    99th percentile of their times."""
+    return line_reports.slow_pages(_lines(spark, data_dir))
+
+
+def client_request_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: active minutes, and the median and 99th percentile of requests in one."""
+    return line_reports.request_rates(_lines(spark, data_dir))
+
+
+def probing_clients(
+    spark: SparkSession, data_dir: str, threshold: int = 5, span: dt.timedelta = dt.timedelta(hours=24)
+) -> DataFrame:
+    """Clients that tried ``threshold`` or more missing pages within ``span``, and when they
+    could first have been caught."""
+    return line_reports.probing_clients(_lines(spark, data_dir), threshold, span)
+
+
+def product_view_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per product page and the outside site that last brought the client."""
+    return line_reports.product_view_sources(_lines(spark, data_dir))
+
+
 def _kept_requests(lines: DataFrame) -> DataFrame:
     """Kept lines as (ip_address, instant, path) for sessionizing."""
     kept = cleaning.kept_lines(lines, instant=True)
@@ -413,6 +443,74 @@ def backfill_reports_range(
     return metrics.union_reports(jobs.read_reports(spark, reports_dir))
 
 
+# -- looking after the stored table -----------------------------------------------------
+
+
+def _stage_versioned(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Store the archive as the first version of a table."""
+    path = workspace.fresh_dir(spark, name)
+    storage.write_table(jobs.balanced_for_write(_archive(spark, data_dir), "date"), path, "date", versions.FORMAT)
+    return path
+
+
+def replace_cleaned_table_safely(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a stored table, holding the archive, by the cleaned raw lines at once, and
+    return each date's requests before and after."""
+    path = _stage_versioned(spark, data_dir, "replaced")
+    jobs.run_clean(spark, "access_lines", path, versions.FORMAT, _lines(spark, data_dir))
+    old, new = (versions.read(spark, path, cleaning.USER_LOGS_DDL, v) for v in (1, None))
+    both = upkeep.requests_by_date(old, "requests_before").join(upkeep.requests_by_date(new, "requests_after"), "date", "full")
+    return both.fillna(0).select("date", "requests_before", "requests_after")
+
+
+def roll_back_cleaned_table(spark: SparkSession, data_dir: str, version: int = 1) -> DataFrame:
+    """Replace the archive by the cleaned raw lines, return to ``version``, and report the
+    requests of each version and date."""
+    path = _stage_versioned(spark, data_dir, "rolled_back")
+    jobs.run_clean(spark, "access_lines", path, versions.FORMAT, _lines(spark, data_dir))
+    versions.roll_back(spark, path, version)
+    counts = [
+        upkeep.requests_by_date(versions.read(spark, path, cleaning.USER_LOGS_DDL, v)).select(F.lit(v).alias("version"), "date", "requests")
+        for v in versions.versions(spark, path)
+    ]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
+def pseudonymize_old_clients(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2024, 2, 1), secret: str | None = None
+) -> DataFrame:
+    """The stored archive after the addresses of requests before ``cutoff`` have become
+    pseudonyms. Without a ``secret`` they cannot be made again."""
+    path = _stage_versioned(spark, data_dir, "pseudonyms")
+    upkeep.pseudonymize(spark, path, cutoff, secret)
+    return jobs.read_user_logs(spark, path, versions.FORMAT)
+
+
+def erase_clients(spark: SparkSession, data_dir: str, clients: list[str] | None = None) -> DataFrame:
+    """The stored archive after all requests of ``clients`` (by default those labelled as
+    humans) have been erased from it and from its four reports."""
+    path, reports = _stage_versioned(spark, data_dir, "erased"), workspace.fresh_dir(spark, "erased_reports")
+    jobs.run_metrics(spark, path, reports, versions.FORMAT, reports_fmt="parquet")
+    if clients is None:
+        listed = tables.load(spark, data_dir, "client_labels").where("not is_bot").select("ip_address")
+    else:
+        listed = spark.createDataFrame([(c,) for c in clients], "ip_address STRING")
+    upkeep.erase_clients(spark, path, listed, reports)
+    return jobs.read_user_logs(spark, path, versions.FORMAT)
+
+
+#: Requests and distinct clients per month and device, per month, and over everything.
+MONTHLY_DEVICES = """
+SELECT month, device, count(*) AS requests, count(DISTINCT ip_address) AS clients
+FROM (SELECT substr(date, 1, 7) AS month, device, ip_address FROM user_logs) AS requests
+GROUP BY GROUPING SETS ((month, device), (month), ())"""
+
+
+def sql_user_logs(spark: SparkSession, data_dir: str, sql: str = MONTHLY_DEVICES) -> DataFrame:
+    """Answer a SQL query over the stored archive, which it names ``user_logs``."""
+    return jobs.query_logs(spark, tables.table_path(data_dir, "user_logs_archive"), sql)
+
+
 # -- streaming jobs, run over the raw-line table as one arriving file -----------------
 
 
@@ -530,6 +628,14 @@ def bot_classifier(spark: SparkSession, data_dir: str, model_path: str | None =
     return bots.score_clients(profiles, labels, model=model)
 
 
+def bot_classifier_holdout_by_time(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Score the clients labelled from ``cutoff`` on by a classifier trained on the labels
+    before, with its AUC and accuracy."""
+    return bots.holdout_by_time(_stored_profiles(spark, data_dir), tables.load(spark, data_dir, "client_labels"), cutoff)
+
+
 def predicted_human_top_ips_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily top five clients of the cleaned raw lines without predicted bots."""
     lines = _lines(spark, data_dir)

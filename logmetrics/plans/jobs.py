@@ -14,6 +14,8 @@ from logmetrics.operators import cleaning, metrics
 from logmetrics.sources import storage
 
 QUARANTINE_DDL = "file STRING, line_no BIGINT, value STRING, reason STRING"
+#: Cleaned requests with the key of the log object they came from.
+ARCHIVE_DDL = f"file STRING, {cleaning.USER_LOGS_DDL}"
 
 
 def _require(**locations: str | None) -> None:
@@ -75,6 +77,25 @@ def read_user_logs(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     return storage.read_table(spark, path, cleaning.USER_LOGS_DDL, fmt)
 
 
+def query_logs(spark: SparkSession, path: str, sql: str, fmt: str = "parquet") -> DataFrame:
+    """The result of any SQL query over the stored cleaned table, which it names
+    ``user_logs``. That name stays in the session for further queries."""
+    storage.register_logs(read_user_logs(spark, path, fmt))
+    return spark.sql(sql)
+
+
+def run_clean_archive(spark: SparkSession, root: str, output_path: str, prefix: str = "logs/", fmt: str = "parquet") -> str:
+    """Clean the visible '.gz' log objects under ``root`` whose keys start with ``prefix``, and
+    store each request with the key of its object (``file``), partitioned by date. The whole
+    table is replaced."""
+    _require(root=root, output_path=output_path)
+    keys = storage.gzip_object_keys(spark, root, prefix)
+    kept = cleaning.kept_lines(storage.read_object_lines(spark, root, keys))
+    rows = kept.select("file", *cleaning.user_log_columns(kept))
+    storage.write_table(balanced_for_write(rows, "date"), output_path, "date", fmt)
+    return output_path
+
+
 def report_path(output_path: str, name: str) -> str:
     return f"{output_path.rstrip('/')}/{name}"
 
@@ -86,13 +107,15 @@ def run_metrics(
     fmt: str = "parquet",
     n: int = 5,
     days: int = 7,
+    reports_fmt: str | None = None,
 ) -> dict[str, str]:
     """Compute the four reports from the stored ``user_logs`` and store each one at
     ``<output_path>/<report>``, partitioned by its period and replacing it whole.
 
     The two daily-count tables feed two reports each; they are cached for the four
     writes (their size is that of the distinct (date, key) pairs, not of the logs).
-    An empty input leaves four empty tables that read back.
+    An empty input leaves four empty tables that read back. ``reports_fmt`` is the format
+    of the reports, if not that of the logs.
     """
     _require(input_path=input_path, output_path=output_path)
     logs = read_user_logs(spark, input_path, fmt)
@@ -109,7 +132,7 @@ def run_metrics(
         for name in metrics.REPORT_NAMES:
             paths[name] = report_path(output_path, name)
             period = metrics.REPORT_PERIOD[name]
-            storage.write_table(partitioned_for_write(reports[name], period), paths[name], period, fmt)
+            storage.write_table(partitioned_for_write(reports[name], period), paths[name], period, reports_fmt or fmt)
         return paths
     finally:
         ip_daily.unpersist()

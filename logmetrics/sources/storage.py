@@ -1,20 +1,22 @@
 """Reading raw logs and reading and writing the partitioned tables.
 
-Parquet is the default table format; ``fmt`` passes any other format Spark knows
-(for example ``delta`` when its package is on the classpath) straight through.
+Parquet is the default table format; ``versioned`` keeps earlier versions of a Parquet
+table and switches readers at once (see ``versions``); ``fmt`` passes any other format Spark
+knows (for example ``delta`` when its package is on the classpath) straight through.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logmetrics.sources import versions
+from logmetrics.sources.files import exists, folder, folder_names, literal, matching
+
 LINE_DDL = "value STRING"
-#: Characters that a path given to Spark must escape to stand for themselves.
-GLOB_SIGNS = r"[\[\]{}*?\\]"
 
 
 def read_logs(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -43,22 +45,19 @@ def _number_lines(batches):
         yield pd.DataFrame({"file": pdf["file"], "line_no": line_no, "value": pdf["value"]})
 
 
-def _folder(spark: SparkSession, root: str) -> tuple:
-    """The file system of ``root`` and its path there, without a slash at the end."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, fs.makeQualified(path).toUri().getPath().rstrip("/")
-
-
-def gzip_object_keys(spark: SparkSession, root: str) -> list[str]:
+def gzip_object_keys(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     """Keys, relative to ``root``, of the '.gz' objects at any depth whose own name does
-    not start with '_' or '.'; the names of folders do not matter."""
-    fs, top = _folder(spark, root)
-    found, keys = fs.listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root), True), []
+    not start with '_' or '.'; the names of folders do not matter. Only keys that start with
+    ``prefix`` are listed."""
+    start = "/".join([root.rstrip("/"), *prefix.split("/")[:-1]])
+    if not exists(spark, start):
+        return []
+    fs, top = folder(spark, root)
+    found, keys = fs.listFiles(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(start), True), []
     while found.hasNext():
         key = found.next().getPath().toUri().getPath()[len(top) + 1 :]
         name = key.rsplit("/", 1)[-1]
-        if name.endswith(".gz") and not name.startswith(("_", ".")):
+        if key.startswith(prefix) and name.endswith(".gz") and not name.startswith(("_", ".")):
             keys.append(key)
     return keys
 
@@ -68,8 +67,8 @@ def read_object_lines(spark: SparkSession, root: str, keys: list[str]) -> DataFr
     ``file`` the key as listed; '.gz' objects are decompressed."""
     if not keys:
         return spark.createDataFrame([], f"file STRING, {LINE_DDL}")
-    _, top = _folder(spark, root)
-    paths = [root.rstrip("/") + "/" + re.sub(GLOB_SIGNS, r"\\\g<0>", k) for k in keys]
+    _, top = folder(spark, root)
+    paths = [literal(root.rstrip("/") + "/" + k) for k in keys]
     # file_path is a URL: percent signs encode characters, but a plus sign is itself
     url = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     key = F.substring(F.regexp_replace(url, "^[^/:]+:(//[^/]*)?", ""), len(top) + 2, 1 << 20)
@@ -89,6 +88,31 @@ def read_gzip_logs(spark: SparkSession, root: str) -> DataFrame:
     return numbered.select("file", "line_no", F.col("value").cast("string").alias("value"))
 
 
+def write_log_objects(lines: DataFrame, root: str) -> None:
+    """Store each ``file`` of ``lines`` (``file, line_no, value``) as one text object of that
+    key under ``root``, its lines in order, a null as an empty one. Keys that end in '.gz'
+    are compressed.
+
+    One task writes an object, as only one can. Spark names the files it writes itself, so
+    they are written under a new folder first and then moved to their keys."""
+    spark, tmp = lines.sparkSession, f"{root.rstrip('/')}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    unescape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    zipped = F.col("file").endswith(".gz")
+    for part, codec in ((lines.where(zipped), "gzip"), (lines.where(~zipped), "none")):
+        ordered = part.repartition("file").sortWithinPartitions("file", "line_no")
+        text = ordered.select("file", F.coalesce("value", F.lit("")).alias("value"))
+        text.write.partitionBy("file").option("compression", codec).text(f"{tmp}/{codec}")
+        fs, _ = folder(spark, tmp)
+        for written in matching(spark, f"{tmp}/{codec}/file=*/part-*"):
+            key = unescape(written.split("/")[-2].removeprefix("file="))
+            target = path(f"{root.rstrip('/')}/{key}")
+            fs.mkdirs(target.getParent())
+            if not fs.rename(path(written), target):
+                raise FileExistsError(f"cannot store {key}")
+    fs.delete(path(tmp), True)
+
+
 def read_table(spark: SparkSession, path: str, schema: str | StructType, fmt: str = "parquet") -> DataFrame:
     """Load a stored (partitioned) table with a fixed schema and its column order.
 
@@ -97,6 +121,8 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType, fmt: st
     partition discovery would otherwise change.
     """
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    if fmt == versions.FORMAT:
+        return versions.read(spark, path, struct)
     df = spark.read.format(fmt).schema(struct).load(path)
     return df.select(*[F.col(f.name) for f in struct.fields])
 
@@ -113,7 +139,12 @@ def write_table(
 
     ``overwrite`` replaces the whole table (static overwrite), so partitions absent
     from ``df`` disappear; ``dynamic=True`` replaces only the partitions ``df`` holds.
+    With ``fmt='versioned'`` readers see the old table until the new one is complete.
     """
+    if fmt == versions.FORMAT:
+        store = versions.append if mode == "append" else versions.replace_partitions if dynamic else versions.replace
+        store(df, path, partition_by or [])
+        return
     writer = df.write.format(fmt).mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -137,22 +168,6 @@ def empty_partitions(df: DataFrame, path: str, column: str, values: list[str], f
         none.drop(column).write.format(fmt).mode("overwrite").save(f"{path}/{column}={value}")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of what stands directly in a folder; none if there is no such folder."""
-    if not exists(spark, path):
-        return []
-    fs, _ = _folder(spark, path)
-    return [s.getPath().getName() for s in fs.listStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path))]
-
-
 def register_logs(df: DataFrame, name: str = "user_logs") -> DataFrame:
     """Expose the cleaned table to SQL under ``name``."""
     df.createOrReplaceTempView(name)
