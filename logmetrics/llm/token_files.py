@@ -9,6 +9,7 @@ follow from one total per file, whichever stripes a task reads.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
@@ -23,7 +24,7 @@ FILE_DDL = "doc_id long, token_ids array<int>, offset long"
 END_ID = 2
 #: Words whose token ids a task remembers.
 CACHED_WORDS = 250_000
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 
 
 def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str]], list[bytes]]:
@@ -32,6 +33,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str]], list[bytes]]:
     For tokenizers that lower-case, drop white space and never join what it separates, or
     a letter and punctuation: texts are cut there, and each distinct word is encoded once.
     New words go to the library as one text, with a special token between them."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -40,9 +42,9 @@ def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str]], list[bytes]]:
     known: dict[bytes, bytes] = {}
 
     def learn(words: list[str]) -> None:
-        parts = [words[at : at + 1000] for at in range(0, len(words), 1000)]
-        for part, found in zip(parts, tokenizer.encode_batch_fast([mark.join(p) for p in parts], add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, np.int32)
+        for at in range(0, len(words), 1000):
+            part = words[at : at + 1000]
+            ids = np.array(tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0].ids, np.int32)
             ends = (4 * np.flatnonzero(np.append(ids, mark_id) == mark_id)).tolist()
             joined = ids.tobytes()
             known.update((w.encode(), joined[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends)], ends, strict=False))
