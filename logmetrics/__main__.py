@@ -4,9 +4,11 @@
                                     visible '.gz' objects, at any depth)
     metrics INPUT OUTPUT            cleaned table to the four report tables
     all     RAW CLEANED METRICS     both, in order; reports are not touched if cleaning fails
+    sql     INPUT QUERY OUTPUT      answer a SQL query over the cleaned table user_logs
 
 The session comes from ``spark-submit`` (or a local one when run directly); table
-format defaults to Parquet (``--format delta`` needs Delta Lake on the classpath).
+format defaults to Parquet. ``--format versioned`` replaces tables at once and keeps their
+earlier versions; ``--format delta`` needs Delta Lake on the classpath.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
     a.add_argument("raw")
     a.add_argument("cleaned")
     a.add_argument("metrics")
+    q = sub.add_parser("sql", help="store the result of a SQL query over the table user_logs")
+    q.add_argument("input")
+    q.add_argument("query")
+    q.add_argument("output")
     return p
 
 
@@ -48,6 +54,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_clean(spark, args.input, args.output, args.format, lines)
     elif args.command == "metrics":
         jobs.run_metrics(spark, args.input, args.output, args.format)
+    elif args.command == "sql":
+        jobs.query_logs(spark, args.input, args.query, args.format).write.parquet(args.output)
     else:
         jobs.run_pipeline(spark, args.raw, args.cleaned, args.metrics, args.format)
     return 0
