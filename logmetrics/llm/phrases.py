@@ -1,14 +1,17 @@
 """Phrases whose words stand together far more often than chance, for each language.
 
 Counting every phrase of a corpus is mostly counting phrases that are seen once. So words
-are counted first, then pairs of frequent words, then longer phrases made of frequent
-pairs. Each count goes over all texts. A task works on blocks of words. Inside a block,
-words are numbered by rank of frequency, and the pairs of neighbouring ranks fall into
-square tiles: crowded tiles, those of the most frequent words, are counted by direct
+are counted first, then pairs of frequent words, then the frequent ones of both by name and
+the longer phrases made of them. Each count goes over all texts. A task works on blocks of words. Inside a
+block, words are numbered by rank of frequency, and the pairs of neighbouring ranks fall
+into square tiles: crowded tiles, those of the most frequent words, are counted by direct
 address in a dense array, all others together as a sorted list of coordinates. Pairs are
 then ranked themselves, and two that overlap in a word make a phrase of three words, and
 so on. Spark adds up the blocks' counts.
 
+Most words and pairs are rare, so both are first counted by a short hash. A task adds up
+its blocks and sends the hashes in sorted lists, which take a third of the room of the words.
+
 What was frequent in an earlier count reaches the tasks as a bit table of fixed size. It
 may let a rare phrase pass, which the next sum removes, and never leaves out a frequent one.
 """
@@ -16,7 +19,7 @@ may let a rare phrase pass, which the next sum removes, and never leaves out a f
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ LEAST, LONGEST, TOP, COVERED = 100, 5, 2000, 100
 BLOCK_WORDS, TEXT_BYTES = 2_000_000, 1 << 23
 #: Ranks on each side of a tile, how many tiles a side may be dense, and how crowded they are.
 TILE, DENSE_TILES, CROWDED = 1024, 4, 1 / 32
+#: Lists that hashes are dealt to, and how many a task adds up before it sends them.
+HASH_LISTS, HASHES_HELD = 1 << 14, 4_000_000
 #: Bits of the table of frequent phrases (16 MB), and how many Spark's bitmaps hold.
 FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
 
@@ -73,11 +78,22 @@ def count_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return np.concatenate([*firsts, pairs >> 32]), np.concatenate([*seconds, pairs & 0xFFFFFFFF]), np.concatenate([*counts, n]), pair_at
 
 
-def _passes(phrases: list[bytes], lang: bytes, bits: np.ndarray | None) -> np.ndarray:
-    """Whether each phrase may be frequent, by the bit table (none: all)."""
-    if bits is None:
-        return np.ones(len(phrases), bool)
-    at = np.fromiter((xxhash.xxh64_intdigest(lang + p, seed=42) for p in phrases), np.uint64, len(phrases)) % np.uint64(FILTER_BITS)
+def _hashes(words: list[bytes], lang: bytes) -> np.ndarray:
+    """A number below ``HASH_LISTS << 32`` for each word of a language."""
+    whole = np.fromiter((xxhash.xxh64_intdigest(lang + w) for w in words), np.uint64, len(words))
+    return whole % np.uint64(HASH_LISTS << 32)
+
+
+def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A number below ``HASH_LISTS << 32`` for each pair of word hashes."""
+    mixed = (first ^ first >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + second
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)) % np.uint64(HASH_LISTS << 32)
+
+
+def _passes(hashes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the phrase of each hash may be frequent, by the bit table."""
+    at = hashes % np.uint64(FILTER_BITS)
     return (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
@@ -90,78 +106,138 @@ def _ranks(counts: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, rank
 
 
-def block_phrases(words: list[bytes], lang: bytes, lengths: range, filters: dict[int, np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """The phrases of the given lengths in a block of words, with their counts. ``filters``
-    has the bit tables of frequent phrases by length."""
+def _numbered(words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words, ``BREAK`` first, their counts, and the number of the word at each place."""
     codes: defaultdict[bytes, int] = defaultdict()
     codes.default_factory = codes.__len__
     codes[BREAK]
     places = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    phrases, counts = list(codes), np.bincount(places, minlength=len(codes))
-    if 1 in lengths:
-        yield [b"", *phrases[1:]], np.r_[len(words) - counts[0], counts[1:]]
-    if lengths[-1] == 1:
-        return
-    use = _passes(phrases, lang, filters.get(1))
+    return list(codes), np.bincount(places, minlength=len(codes)), places
+
+
+def _frequent_words(words: list[bytes], lang: bytes, bits: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The words that may be frequent by rank, their hashes and counts, and the rank at each
+    place (-1: none)."""
+    distinct, counts, places = _numbered(words)
+    hashes = _hashes(distinct, lang)
+    use = _passes(hashes, bits)
     use[0] = False
     order, rank = _ranks(counts, use)
-    phrases = [phrases[i] for i in order.tolist()]
-    ends, places = [b" " + p for p in phrases], rank[places]
-    for length in range(2, lengths[-1] + 1):
+    return [distinct[i] for i in order.tolist()], hashes[order], counts[order], rank[places]
+
+
+def word_hashes(words: list[bytes], lang: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words in a block, with their counts."""
+    distinct, counts, _ = _numbered(words)
+    return _hashes(distinct[1:], lang), counts[1:]
+
+
+def pair_hashes(words: list[bytes], lang: bytes, word_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the pairs of frequent words in a block, with their counts."""
+    _, hashes, _, places = _frequent_words(words, lang, word_bits)
+    at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
+    first, second, counts, _ = count_pairs(places[at], places[at + 1])
+    return _pair_hashes(hashes[first], hashes[second]), counts
+
+
+def block_phrases(words: list[bytes], lang: bytes, longest: int, word_bits: np.ndarray, pair_bits: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The frequent words of a block, then its frequent pairs, then the longer phrases made
+    of these, with their counts. First comes the empty phrase with the count of all words."""
+    phrases, hashes, counts, places = _frequent_words(words, lang, word_bits)
+    yield [b"", *phrases], np.r_[len(words) - words.count(BREAK), counts]
+    ends = [b" " + p for p in phrases]
+    for length in range(2, longest + 1):
         at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
         first, second, counts, pair_at = count_pairs(places[at], places[at + 1])
-        first, second = first.tolist(), second.tolist()
-        phrases = [phrases[i] + ends[j] for i, j in zip(first, second, strict=True)]
-        if length in lengths:
-            yield phrases, counts
-        if length < lengths[-1]:
-            order, rank = _ranks(counts, _passes(phrases, lang, filters.get(length)))
-            places = np.full(len(places), -1, np.int64)
-            places[at] = rank[pair_at]
-            order = order.tolist()
-            phrases, ends = [phrases[i] for i in order], [ends[second[i]] for i in order]
-
-
-def count_phrases(docs: DataFrame, lengths: range, filters: dict[int, np.ndarray], least: int) -> DataFrame:
-    """``lang, phrase, n`` of the phrases seen at least ``least`` times. With single words
-    comes the empty phrase, counted once for each word of its language."""
+        use = _passes(_pair_hashes(hashes[first], hashes[second]), pair_bits) if length == 2 else np.ones(len(counts), bool)
+        order, rank = _ranks(counts, use)
+        places = np.full(len(places), -1, np.int64)
+        places[at] = rank[pair_at]
+        first, second = first[order].tolist(), second[order].tolist()
+        phrases, ends = [phrases[i] + ends[j] for i, j in zip(first, second, strict=True)], [ends[j] for j in second]
+        yield phrases, counts[order]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """A task's texts as blocks of words of one language."""
+    held: dict[str, list[bytes]] = {}
+    total = 0
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+            for words in split_words(text.as_py()):
+                held.setdefault(lang, []).extend(words)
+                total += len(words)
+                if total >= BLOCK_WORDS:
+                    most = max(held, key=lambda k: len(held[k]))
+                    total -= len(held[most])
+                    yield most, held.pop(most)
+    while held:
+        yield held.popitem()
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def count_phrases(docs: DataFrame, longest: int, word_bits: np.ndarray, pair_bits: np.ndarray, least: int) -> DataFrame:
+    """``lang, phrase, n`` of the phrases of up to ``longest`` words seen at least ``least``
+    times, and of the empty phrase, counted once for each word of its language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[bytes]] = {}
-        total = 0
-
-        def block(lang: str) -> Iterator[pa.RecordBatch]:
-            for phrases, counts in block_phrases(held.pop(lang), lang.encode() + b" ", lengths, filters):
+        for lang, words in _blocks(batches):
+            for phrases, counts in block_phrases(words, lang.encode() + b" ", longest, word_bits, pair_bits):
                 for at in range(0, len(phrases), 100_000):
                     part = pa.array(phrases[at : at + 100_000], pa.binary()).cast(pa.string())
                     yield pa.record_batch({"lang": pa.array([lang] * len(part), pa.string()), "phrase": part, "n": pa.array(counts[at : at + len(part)], pa.int64())})
 
-        for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                for words in split_words(text.as_py()):
-                    held.setdefault(lang, []).extend(words)
-                    total += len(words)
-                    if total >= BLOCK_WORDS:
-                        most = max(held, key=lambda k: len(held[k]))
-                        total -= len(held[most])
-                        yield from block(most)
-        for lang in list(held):
-            yield from block(lang)
-
-    texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    parts = texts.mapInArrow(count, "lang string, phrase string, n long")
+    parts = _texts(docs).mapInArrow(count, "lang string, phrase string, n long")
     return parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
-def bit_table(phrases: DataFrame) -> np.ndarray:
-    """``FILTER_BITS`` bits in which those of all given phrases are set."""
-    bit = F.pmod(F.xxhash64(F.concat_ws(" ", "lang", "phrase")), F.lit(FILTER_BITS)) + 1
-    maps = phrases.select(F.bitmap_bucket_number(bit).alias("map"), F.bitmap_bit_position(bit).alias("bit"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, each with the sum of its counts."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+
+
+def frequent_hashes(docs: DataFrame, of_block: Callable[..., tuple[np.ndarray, np.ndarray]], least: int, *bits: np.ndarray) -> np.ndarray:
+    """The bit table of the hashes that ``of_block(words, lang, *bits)`` counts at least
+    ``least`` times in all blocks together. Phrases that share a hash are counted together,
+    so a rare one may be in the table."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+
+        def lists() -> Iterator[pa.RecordBatch]:
+            of = (hashes >> np.uint64(32)).astype(np.int32)
+            starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]][: len(of)])
+            ends = pa.array(np.r_[starts, len(of)], pa.int32())
+            column = lambda values: pa.ListArray.from_arrays(ends, pa.array(values, pa.int32()))
+            rests = (hashes & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+            rows = pa.record_batch({"list": pa.array(of[starts]), "hashes": column(rests), "counts": column(np.minimum(counts, least))})
+            for at in range(0, len(rows), 1024):
+                yield rows.slice(at, 1024)
+
+        for lang, words in _blocks(batches):
+            more = of_block(words, lang.encode() + b" ", *bits)
+            hashes, counts = add_up(np.concatenate([hashes, more[0]]), np.concatenate([counts, more[1]]))
+            if len(hashes) >= HASHES_HELD:
+                yield from lists()
+                hashes, counts = hashes[:0], counts[:0]
+        yield from lists()
+
+    parts = _texts(docs).mapInArrow(count, "list int, hashes array<int>, counts array<int>").repartition("list")
+    each = parts.select("list", F.inline(F.arrays_zip("hashes", "counts")).alias("hash", "n"))
+    often = each.groupBy("list", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bit = F.pmod(F.col("hash").cast("long"), F.lit(FILTER_BITS)) + 1
+    maps = often.select(F.bitmap_bucket_number(bit).alias("map"), F.bitmap_bit_position(bit).alias("bit"))
+    table = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in maps.groupBy("map").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
         at = (row["map"] - 1) * BITMAP_BITS // 8
-        bits[at : at + BITMAP_BITS // 8] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    return bits
+        table[at : at + BITMAP_BITS // 8] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    return table
 
 
 def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, top: int = TOP, covered: int = COVERED) -> DataFrame:
@@ -177,15 +253,9 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
 
     Null texts are empty and a null language is 'und'. Repeated rows count each time, other
     columns are ignored, and tables without words give no rows."""
-    words = saved(count_phrases(docs, range(1, 2), {}, least), "phrase-words")
-    filters = {1: bit_table(words)}
-    known = words
-    if longest >= 2:
-        pairs = saved(count_phrases(docs, range(2, 3), filters, least), "phrase-pairs")
-        known = known.union(pairs)
-    if longest >= 3:
-        filters[2] = bit_table(pairs)
-        known = known.union(saved(count_phrases(docs, range(3, longest + 1), filters, least), "phrase-longer"))
+    words = frequent_hashes(docs, word_hashes, least)
+    pairs = frequent_hashes(docs, pair_hashes, least, words)
+    known = saved(count_phrases(docs, longest, words, pairs, least), "phrases")
     totals = known.where("phrase = ''").select("lang", F.col("n").alias("all"))
     known = known.where("phrase != ''")
     long = known.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)

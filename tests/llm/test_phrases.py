@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from logmetrics.llm import phrases
 
@@ -71,9 +72,9 @@ def test_dense_and_sparse_tiles_count_alike():
 def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
     counts = {"": 9 * 10**17 + 7, "a": 3 * 10**15 + 1, "b": 7 * 10**15 + 3, "a b": 10**15 + 9}
     known = spark.createDataFrame([("en", p, n) for p, n in counts.items()], "lang string, phrase string, n long")
-    of_length = lambda docs, lengths, filters, least: known.where("phrase = '' or size(split(phrase, ' ')) = 1" if lengths[0] == 1 else "phrase = 'a b'")
-    monkeypatch.setattr(phrases, "count_phrases", of_length)
-    row = phrases.collocations(known, longest=2).collect()[0]
+    monkeypatch.setattr(phrases, "count_phrases", lambda *args: known)
+    docs = known.select("lang", F.lit("a b").alias("text"))
+    row = phrases.collocations(docs, longest=2).collect()[0]
     assert row.score == 1000 * counts["a b"] * counts[""] // (counts["a"] * counts["b"])
 
 
