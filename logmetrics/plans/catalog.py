@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmetrics.functions import logline as L
-from logmetrics.operators import bots, breakdowns, cleaning, clients, forecast, graph, metrics, objects, sessions, sketches
+from logmetrics.operators import bots, breakdowns, cleaning, clients, forecast, graph, metrics, objects, routes, sessions, sketches
 from logmetrics.operators import lines as line_reports
 from logmetrics.plans import jobs, maintenance, upkeep, workspace
 from logmetrics.sources import storage, tables, versions
@@ -333,6 +333,12 @@ def product_view_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_reports.product_view_sources(_lines(spark, data_dir))
 
 
+def route_traffic(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
+    """Requests and distinct paths of each route, such as all product pages together."""
+    workspace.checkpoint_root(spark)
+    return routes.route_traffic(_archive(spark, data_dir), limit)
+
+
 def _kept_requests(lines: DataFrame) -> DataFrame:
     """Kept lines as (ip_address, instant, path) for sessionizing."""
     kept = cleaning.kept_lines(lines, instant=True)
