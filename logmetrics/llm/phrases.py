@@ -1,15 +1,15 @@
 """Phrases whose words stand together far more often than chance, for each language.
 
 Counting every phrase of a corpus is mostly counting phrases that are seen once. So words
-are counted first, then pairs of frequent words, then the frequent ones of both by name and
-the longer phrases made of them. Each count goes over all texts. A task works on blocks of words. Inside a
+are counted first, then pairs of frequent words, then phrases of three words made of
+frequent pairs, and then by name the frequent ones of all these and what they make up. Each count goes over all texts. A task works on blocks of words. Inside a
 block, words are numbered by rank of frequency, and the pairs of neighbouring ranks fall
 into square tiles: crowded tiles, those of the most frequent words, are counted by direct
 address in a dense array, all others together as a sorted list of coordinates. Pairs are
 then ranked themselves, and two that overlap in a word make a phrase of three words, and
 so on. Spark adds up the blocks' counts.
 
-Most words and pairs are rare, so both are first counted by a short hash. A task adds up
+Most of the shorter phrases are rare, so they are first counted by a short hash. A task adds up
 its blocks and sends the hashes in sorted lists, which take a third of the room of the words.
 
 What was frequent in an earlier count reaches the tasks as a bit table of fixed size. It
@@ -19,7 +19,7 @@ may let a rare phrase pass, which the next sum removes, and never leaves out a f
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,8 @@ TILE, DENSE_TILES, CROWDED = 1024, 4, 1 / 32
 HASH_LISTS, HASHES_HELD = 1 << 14, 4_000_000
 #: Bits of the table of frequent phrases (16 MB), and how many Spark's bitmaps hold.
 FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
+#: Words of the longest phrases that are counted by hash before they are counted by name.
+HASHED = 3
 
 BREAK = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * BREAK)
@@ -85,7 +87,7 @@ def _hashes(words: list[bytes], lang: bytes) -> np.ndarray:
 
 
 def _pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A number below ``HASH_LISTS << 32`` for each pair of word hashes."""
+    """A number below ``HASH_LISTS << 32`` for each phrase, from the hashes of its two ends."""
     mixed = (first ^ first >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + second
     mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
     return (mixed ^ mixed >> np.uint64(32)) % np.uint64(HASH_LISTS << 32)
@@ -115,47 +117,49 @@ def _numbered(words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     return list(codes), np.bincount(places, minlength=len(codes)), places
 
 
-def _frequent_words(words: list[bytes], lang: bytes, bits: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """The words that may be frequent by rank, their hashes and counts, and the rank at each
-    place (-1: none)."""
-    distinct, counts, places = _numbered(words)
-    hashes = _hashes(distinct, lang)
-    use = _passes(hashes, bits)
-    use[0] = False
-    order, rank = _ranks(counts, use)
-    return [distinct[i] for i in order.tolist()], hashes[order], counts[order], rank[places]
-
-
-def word_hashes(words: list[bytes], lang: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words in a block, with their counts."""
-    distinct, counts, _ = _numbered(words)
-    return _hashes(distinct[1:], lang), counts[1:]
-
-
-def pair_hashes(words: list[bytes], lang: bytes, word_bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the pairs of frequent words in a block, with their counts."""
-    _, hashes, _, places = _frequent_words(words, lang, word_bits)
-    at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
-    first, second, counts, _ = count_pairs(places[at], places[at + 1])
-    return _pair_hashes(hashes[first], hashes[second]), counts
-
-
-def block_phrases(words: list[bytes], lang: bytes, longest: int, word_bits: np.ndarray, pair_bits: np.ndarray) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """The frequent words of a block, then its frequent pairs, then the longer phrases made
-    of these, with their counts. First comes the empty phrase with the count of all words."""
-    phrases, hashes, counts, places = _frequent_words(words, lang, word_bits)
-    yield [b"", *phrases], np.r_[len(words) - words.count(BREAK), counts]
-    ends = [b" " + p for p in phrases]
-    for length in range(2, longest + 1):
-        at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
-        first, second, counts, pair_at = count_pairs(places[at], places[at + 1])
-        use = _passes(_pair_hashes(hashes[first], hashes[second]), pair_bits) if length == 2 else np.ones(len(counts), bool)
+def ranked_phrases(numbered: tuple[list[bytes], np.ndarray, np.ndarray], lang: bytes, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length up to ``longest``, the hashes and counts of a block's phrases by rank,
+    and the ranks of their two ends, which are one word shorter (of a word: its number).
+    ``filters`` has the bit tables of frequent phrases, from single words on; others stay out."""
+    words, counts, codes = numbered
+    hashes, first, at = _hashes(words, lang), np.arange(len(words)), np.arange(len(codes))
+    second = first
+    for length in range(1, longest + 1):
+        if length > 1:
+            at = np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0))
+            first, second, counts, codes = count_pairs(places[at], places[at + 1])
+            hashes = _pair_hashes(hashes[first], hashes[second])
+        use = _passes(hashes, filters[length - 1]) if length <= len(filters) else np.ones(len(counts), bool)
+        if length == 1:
+            use[0] = False
         order, rank = _ranks(counts, use)
-        places = np.full(len(places), -1, np.int64)
-        places[at] = rank[pair_at]
-        first, second = first[order].tolist(), second[order].tolist()
+        places = np.full(len(numbered[2]), -1, np.int64)
+        places[at] = rank[codes]
+        hashes, counts = hashes[order], counts[order]
+        yield hashes, counts, first[order], second[order]
+
+
+def block_hashes(words: list[bytes], lang: bytes, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of a block's phrases one word longer than those of the last bit table,
+    made of frequent ones, with their counts."""
+    *_, (hashes, counts, _, _) = ranked_phrases(_numbered(words), lang, len(filters) + 1, filters)
+    return hashes, counts
+
+
+def block_phrases(words: list[bytes], lang: bytes, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The phrases of a block, from single words on, with their counts. First comes the empty
+    phrase with the count of all words."""
+    numbered = _numbered(words)
+    yield [b""], np.array([len(words) - numbered[1][0]])
+    steps = ranked_phrases(numbered, lang, longest, filters)
+    _, counts, first, _ = next(steps)
+    phrases = [numbered[0][i] for i in first.tolist()]
+    ends = [b" " + p for p in phrases]
+    yield phrases, counts
+    for _, counts, first, second in steps:
+        first, second = first.tolist(), second.tolist()
         phrases, ends = [phrases[i] + ends[j] for i, j in zip(first, second, strict=True)], [ends[j] for j in second]
-        yield phrases, counts[order]
+        yield phrases, counts
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
@@ -179,13 +183,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def count_phrases(docs: DataFrame, longest: int, word_bits: np.ndarray, pair_bits: np.ndarray, least: int) -> DataFrame:
+def count_phrases(docs: DataFrame, longest: int, filters: list[np.ndarray], least: int) -> DataFrame:
     """``lang, phrase, n`` of the phrases of up to ``longest`` words seen at least ``least``
     times, and of the empty phrase, counted once for each word of its language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in _blocks(batches):
-            for phrases, counts in block_phrases(words, lang.encode() + b" ", longest, word_bits, pair_bits):
+            for phrases, counts in block_phrases(words, lang.encode() + b" ", longest, filters):
                 for at in range(0, len(phrases), 100_000):
                     part = pa.array(phrases[at : at + 100_000], pa.binary()).cast(pa.string())
                     yield pa.record_batch({"lang": pa.array([lang] * len(part), pa.string()), "phrase": part, "n": pa.array(counts[at : at + len(part)], pa.int64())})
@@ -202,10 +206,10 @@ def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
-def frequent_hashes(docs: DataFrame, of_block: Callable[..., tuple[np.ndarray, np.ndarray]], least: int, *bits: np.ndarray) -> np.ndarray:
-    """The bit table of the hashes that ``of_block(words, lang, *bits)`` counts at least
-    ``least`` times in all blocks together. Phrases that share a hash are counted together,
-    so a rare one may be in the table."""
+def frequent_hashes(docs: DataFrame, filters: list[np.ndarray], least: int) -> np.ndarray:
+    """The next bit table after ``filters``: of the phrases one word longer that are seen at
+    least ``least`` times. Phrases that share a hash are counted together, so a rare one may
+    be in the table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -221,7 +225,7 @@ def frequent_hashes(docs: DataFrame, of_block: Callable[..., tuple[np.ndarray, n
                 yield rows.slice(at, 1024)
 
         for lang, words in _blocks(batches):
-            more = of_block(words, lang.encode() + b" ", *bits)
+            more = block_hashes(words, lang.encode() + b" ", filters)
             hashes, counts = add_up(np.concatenate([hashes, more[0]]), np.concatenate([counts, more[1]]))
             if len(hashes) >= HASHES_HELD:
                 yield from lists()
@@ -253,9 +257,10 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
 
     Null texts are empty and a null language is 'und'. Repeated rows count each time, other
     columns are ignored, and tables without words give no rows."""
-    words = frequent_hashes(docs, word_hashes, least)
-    pairs = frequent_hashes(docs, pair_hashes, least, words)
-    known = saved(count_phrases(docs, longest, words, pairs, least), "phrases")
+    filters: list[np.ndarray] = []
+    for _ in range(min(longest, HASHED)):
+        filters.append(frequent_hashes(docs, filters, least))
+    known = saved(count_phrases(docs, longest, filters, least), "phrases")
     totals = known.where("phrase = ''").select("lang", F.col("n").alias("all"))
     known = known.where("phrase != ''")
     long = known.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
