@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmetrics.functions import logline as L
-from logmetrics.operators import bots, breakdowns, cleaning, clients, forecast, graph, metrics, objects, routes, sessions, sketches
+from logmetrics.operators import bots, breakdowns, cleaning, clients, forecast, graph, metrics, objects, related, routes, sessions, sketches
 from logmetrics.operators import lines as line_reports
 from logmetrics.plans import jobs, maintenance, upkeep, workspace
 from logmetrics.sources import storage, tables, versions
@@ -339,6 +339,12 @@ def route_traffic(spark: SparkSession, data_dir: str, limit: int = 100) -> DataF
     return routes.route_traffic(_archive(spark, data_dir), limit)
 
 
+def related_products(spark: SparkSession, data_dir: str, prefix: str = "/p/", wide: int = 500) -> DataFrame:
+    """For each product page the five others that most of its visitors also viewed."""
+    workspace.checkpoint_root(spark)
+    return related.related_pages(_archive(spark, data_dir), prefix, wide=wide)
+
+
 def _kept_requests(lines: DataFrame) -> DataFrame:
     """Kept lines as (ip_address, instant, path) for sessionizing."""
     kept = cleaning.kept_lines(lines, instant=True)
