@@ -1,6 +1,7 @@
 """Versioned tables: stopped writes, earlier versions, compaction, pseudonyms and erasure."""
 
 import datetime as dt
+import gzip
 import hashlib
 import hmac
 from collections import Counter
@@ -149,6 +150,24 @@ def test_log_objects_keep_their_keys(spark, scratch):
     assert [r.value for r in storage.read_object_lines(spark, f"{scratch}/objects", [keys[0]]).collect()][2] == ""
 
 
+def test_new_archives_hold_the_objects_alone(spark, scratch):
+    """Made-up lines, many of them in one object. A folder that exists gets the same objects."""
+    line = "concat(id, if(id % 7 = 0, ' é', ''))"
+    small = spark.range(90).selectExpr("concat('logs/', id % 3, '/', id % 30, if(id % 2 = 0, '.log.gz', '.log')) file", "-id line_no", f"{line} value")
+    lines = small.union(spark.range(25_000).selectExpr("'logs/long.gz'", "id", f"if(id = 5, null, {line})"))
+    (Path(scratch) / "there").mkdir()
+    stored = {}
+    for name in ("new", "there"):
+        storage.write_log_objects(lines, f"{scratch}/{name}")
+        paths = [p for p in (Path(scratch) / name).rglob("*") if p.is_file() and (name == "new" or p.suffix != ".crc")]
+        read = {str(p.relative_to(Path(scratch) / name)): p.read_bytes() for p in paths}
+        stored[name] = {key: gzip.decompress(data) if key.endswith(".gz") else data for key, data in read.items()}
+    assert len(stored["new"]) == 31
+    assert stored["new"]["logs/long.gz"].count(b"\n") == 25_000
+    assert stored["new"] == stored["there"]
+    assert sorted(storage.gzip_object_keys(spark, f"{scratch}/new", "logs/1/")) == sorted(k for k in stored["new"] if k.startswith("logs/1/") and k.endswith(".gz"))
+
+
 def test_any_sql_over_the_stored_table(spark, sf001):
     total = catalog.sql_user_logs(spark, sf001).where("month IS NULL").collect()
     archive = tables.load(spark, sf001, "user_logs_archive")
