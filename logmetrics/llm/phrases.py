@@ -7,7 +7,7 @@ block, words are numbered by rank of frequency, and the pairs of neighbouring ra
 into square tiles: crowded tiles, those of the most frequent words, are counted by direct
 address in a dense array, all others together as a sorted list of coordinates. Pairs are
 then ranked themselves, and two that overlap in a word make a phrase of three words, and
-so on. Spark adds up the blocks' counts.
+so on. Each task adds up its blocks, and Spark the tasks.
 
 Most of the shorter phrases are rare, so they are first counted by a short hash. A task adds up
 its blocks and sends the hashes in sorted lists, which take a third of the room of the words.
@@ -36,6 +36,8 @@ BLOCK_WORDS, TEXT_BYTES = 2_000_000, 1 << 23
 TILE, DENSE_TILES, CROWDED = 1024, 4, 1 / 32
 #: Lists that hashes are dealt to, and how many a task adds up before it sends them.
 HASH_LISTS, HASHES_HELD = 1 << 14, 4_000_000
+#: Phrases that a task adds up by name before it sends them.
+PHRASES_HELD = 1_000_000
 #: Bits of the table of frequent phrases (16 MB), and how many Spark's bitmaps hold.
 FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
 #: Words of the longest phrases that are counted by hash before they are counted by name.
@@ -183,18 +185,28 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def task_phrases(batches: Iterator[pa.RecordBatch], longest: int, filters: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``lang, phrase, n`` of a task's texts. Its blocks are added up first, since they mostly
+    hold the same frequent phrases; what exceeds ``PHRASES_HELD`` is sent on the way."""
+    held = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
+    for lang, words in _blocks(batches):
+        parts = [held]
+        for phrases, counts in block_phrases(words, lang.encode() + b" ", longest, filters):
+            names = pa.array(phrases, pa.binary()).cast(pa.string())
+            parts.append(pa.table({"lang": pa.array([lang] * len(names), pa.string()), "phrase": names, "n": pa.array(counts, pa.int64())}))
+        sums = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        held = sums.rename_columns(["lang", "phrase", "n"])
+        if len(held) >= PHRASES_HELD:
+            yield from held.to_batches(100_000)
+            held = held.slice(0, 0)
+    yield from held.to_batches(100_000)
+
+
 def count_phrases(docs: DataFrame, longest: int, filters: list[np.ndarray], least: int) -> DataFrame:
     """``lang, phrase, n`` of the phrases of up to ``longest`` words seen at least ``least``
     times, and of the empty phrase, counted once for each word of its language."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _blocks(batches):
-            for phrases, counts in block_phrases(words, lang.encode() + b" ", longest, filters):
-                for at in range(0, len(phrases), 100_000):
-                    part = pa.array(phrases[at : at + 100_000], pa.binary()).cast(pa.string())
-                    yield pa.record_batch({"lang": pa.array([lang] * len(part), pa.string()), "phrase": part, "n": pa.array(counts[at : at + len(part)], pa.int64())})
-
-    parts = _texts(docs).mapInArrow(count, "lang string, phrase string, n long")
+    parts = _texts(docs).mapInArrow(lambda batches: task_phrases(batches, longest, filters), "lang string, phrase string, n long")
     return parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,23 @@ def test_phrases_agree_with_plain_counts(spark, monkeypatch, docs, least, longes
     assert {tuple(r) for r in got.collect()} == plain(docs, least, longest, 50, covered)
 
 
+def test_a_task_reports_each_phrase_once(monkeypatch):
+    """Made-up texts in many blocks, and a task that may hold few phrases."""
+    monkeypatch.setattr(phrases, "BLOCK_WORDS", 50)
+    texts = pa.record_batch({"lang": ["en", "fr"] * 60, "text": ["a b c. b c d e"] * 120})
+    every = [np.full(phrases.FILTER_BITS // 8, 255, np.uint8)] * 2
+    rows = [r for batch in phrases.task_phrases(iter([texts]), 2, every) for r in batch.to_pylist()]
+    counts = {(r["lang"], r["phrase"]): r["n"] for r in rows}
+    assert len(rows) == len(counts) == 2 * (1 + 5 + 4)
+    assert (counts["en", ""], counts["fr", "b c"], counts["en", "e"]) == (420, 120, 60)
+    monkeypatch.setattr(phrases, "PHRASES_HELD", 5)
+    sent = Counter()
+    for batch in phrases.task_phrases(iter([texts]), 2, every):
+        for r in batch.to_pylist():
+            sent[r["lang"], r["phrase"]] += r["n"]
+    assert sent == counts
+
+
 def test_dense_and_sparse_tiles_count_alike():
     rng = np.random.default_rng(1)
     a, b = ((rng.pareto(0.7, 400_000) * 20).astype(np.int64) % 6000 for _ in range(2))
