@@ -10,56 +10,60 @@ follow from one total per file, whichever stripes a task reads.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FILE_DDL = "doc_id long, token_ids array<int>, offset long"
 END_ID = 2
-#: Words whose token ids a task remembers.
-CACHED_WORDS = 250_000
-TEXTS_AT_ONCE = 200
+#: Words whose token ids a Python worker remembers, and how many go to the library at once.
+CACHED_WORDS, WORDS_AT_ONCE = 1_000_000, 1000
+#: Bytes of the texts that are split into words at a time.
+TEXT_BYTES = 1 << 23
 
 
-def word_encoder(tokenizer_file: str) -> Callable[[Sequence[str]], list[bytes]]:
-    """Encode lists of texts with a tokenizer of the ``tokenizers`` library to int32 bytes.
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str, changed: int) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Encode arrays of texts with a tokenizer of the ``tokenizers`` library. Gives the ids of
+    all texts in a row, and where each text ends in them. A worker keeps the encoder and the words
+    it knows from task to task, until the file has another time of change.
 
-    For tokenizers that lower-case, drop white space and never join what it separates, or
-    a letter and punctuation: texts are cut there, and each distinct word is encoded once.
-    New words go to the library as one text, with a special token between them."""
+    For tokenizers that drop white space and never join what it separates, or a letter and
+    punctuation: texts are cut there, and each distinct word is encoded once. Arrow splits
+    the texts, numbers their words and puts the ids together."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each core has a task of its own
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    mark_id, mark = max((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items())
-    last_mark = re.compile(rb"(?<=[a-z])[.,](?=[ \n])")
-    known: dict[bytes, bytes] = {}
-
-    def learn(words: list[str]) -> None:
-        for at in range(0, len(words), 1000):
-            part = words[at : at + 1000]
-            ids = np.array(tokenizer.encode_batch_fast([mark.join(part)], add_special_tokens=False)[0].ids, np.int32)
-            ends = (4 * np.flatnonzero(np.append(ids, mark_id) == mark_id)).tolist()
-            joined = ids.tobytes()
-            known.update((w.encode(), joined[a:b]) for w, a, b in zip(part, [0, *(e + 4 for e in ends)], ends, strict=False))
-
-    def encode(texts: Sequence[str]) -> list[bytes]:
-        split = [last_mark.sub(rb" \g<0>", t.encode().lower()).split() for t in texts]
-        new = set().union(*split).difference(known)
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = set().union(*split)
-        words = [w.decode() for w in new]
-        learn([w for w in words if mark[0] not in w])
-        for w in (w for w in words if mark[0] in w):  # may hold the special token itself
-            known[w.encode()] = np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.int32).tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+    known, known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def learn(words: list[str]) -> Iterator[pa.Array]:
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at : at + WORDS_AT_ONCE]
+            found = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ends = np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+            yield pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(found.ids, pa.int32()))
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal known, known_ids
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])(\s)", r"\1 \2\3"))
+        words = split.values.dictionary_encode()
+        place = pc.index_in(words.dictionary, value_set=known)
+        new = words.dictionary.filter(place.is_null())
+        place = place.fill_null(-1).to_numpy(zero_copy_only=False).copy()
+        place[place < 0] = len(known) + np.arange(len(new))
+        known, known_ids = pa.concat_arrays([known, new]), pa.concat_arrays([known_ids, *learn(new.to_pylist())])
+        ids = known_ids.take(pa.array(place[words.indices.to_numpy()]))
+        if len(known) > CACHED_WORDS:  # keep those of the latest texts
+            known, known_ids = known.take(pa.array(place)), known_ids.take(pa.array(place))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
     return encode
 
@@ -70,15 +74,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     ordered by a hash of their text. An empty table gives files without rows."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, offset = word_encoder(tokenizer_file), np.array([end_id], np.int32).tobytes(), 0
+        encode, offset = word_encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns), 0
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                ids = encode([t or "" for t in part.column("text").to_pylist()])
-                ends = np.cumsum([len(x) // 4 + 1 for x in ids])
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(np.frombuffer(b"".join([x + end for x in ids]), np.int32)))
-                yield pa.record_batch([part.column("doc_id"), lists, pa.array(offset + np.r_[0, ends[:-1]])], names=["doc_id", "token_ids", "offset"])
-                offset += int(ends[-1])
+            texts = batch.column("text").cast(pa.string()).fill_null("")
+            block = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // TEXT_BYTES
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]):
+                ids, ends = encode(texts.slice(start, stop - start))
+                starts = np.r_[0, ends + np.arange(1, len(ends) + 1)]
+                lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.insert(ids, ends, end_id)))
+                yield pa.record_batch([batch.column("doc_id").slice(start, stop - start), lists, pa.array(offset + starts[:-1])], names=["doc_id", "token_ids", "offset"])
+                offset += int(starts[-1])
 
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie")).repartitionByRange("doc_id", "tie")
     tokens = ordered.sortWithinPartitions("doc_id", "tie").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tokenize, FILE_DDL)

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -177,6 +178,31 @@ def test_token_files_hold_all_ids_in_order(spark, docs, scratch):
     assert token_files.read_tokens(spark, f"{scratch}/tokens", [3, 900]).count() == 2
 
 
+def test_each_word_is_encoded_once_and_as_in_its_text(monkeypatch):
+    """Made-up texts, with special tokens and what only looks like them."""
+    import tokenizers
+
+    plain, sent = tokenizers.Tokenizer.from_file(tokenizer("word_bpe_49k.json")), []
+
+    class Recorder:
+        from_file = staticmethod(lambda file: Recorder())
+
+        def encode(self, words, **options):
+            sent.extend(words)
+            return plain.encode(words, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorder)
+    encode = token_files.word_encoder.__wrapped__(tokenizer("word_bpe_49k.json"), 0)
+    texts = ["One two, one\ttwo.", "", "<|endoftext|>a <|ENDOFTEXT|>", " \u0301e\u0301 it's. \x85\x1cx\xa0y ", "two one"]
+    for part in (texts, texts[::-1], ["three one"]):
+        ids, ends = encode(pa.array(part))
+        assert [x.tolist() for x in np.split(ids, ends)[:-1]] == [plain.encode(t, add_special_tokens=False).ids for t in part]
+    assert len(sent) == len(set(sent)) and "two" in sent
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 3)
+    for word in ("four", "five", "four"):
+        assert encode(pa.array([word]))[0].tolist() == plain.encode(word, add_special_tokens=False).ids
+
+
 def test_sentencepiece_equals_the_library(spark, docs):
     from sentencepiece import SentencePieceProcessor
 
