@@ -18,8 +18,10 @@ may let a rare phrase pass, which the next sum removes, and never leaves out a f
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +38,16 @@ BLOCK_WORDS, TEXT_BYTES = 2_000_000, 1 << 23
 TILE, DENSE_TILES, CROWDED = 1024, 4, 1 / 32
 #: Lists that hashes are dealt to, and how many a task adds up before it sends them.
 HASH_LISTS, HASHES_HELD = 1 << 14, 4_000_000
-#: Phrases that a task adds up by name before it sends them.
-PHRASES_HELD = 1_000_000
+#: Phrases that a task adds up by name before it sends them, and partitions it may read for that.
+PHRASES_HELD, PARTITIONS_JOINED = 1_000_000, 8
 #: Bits of the table of frequent phrases (16 MB), and how many Spark's bitmaps hold.
 FILTER_BITS, BITMAP_BITS = 1 << 27, 1 << 15
 #: Words of the longest phrases that are counted by hash before they are counted by name.
 HASHED = 3
 
+#: A block: its distinct words, ``BREAK`` first, their counts, and the number of the word at each place.
+Numbered = tuple[list[bytes], np.ndarray, np.ndarray]
+
 BREAK = b"\xff"  # stands between pieces; no UTF-8 text holds this byte
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * BREAK)
 
@@ -110,16 +115,7 @@ def _ranks(counts: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return order, rank
 
 
-def _numbered(words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words, ``BREAK`` first, their counts, and the number of the word at each place."""
-    codes: defaultdict[bytes, int] = defaultdict()
-    codes.default_factory = codes.__len__
-    codes[BREAK]
-    places = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    return list(codes), np.bincount(places, minlength=len(codes)), places
-
-
-def ranked_phrases(numbered: tuple[list[bytes], np.ndarray, np.ndarray], lang: bytes, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+def ranked_phrases(numbered: Numbered, lang: bytes, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
     """For each length up to ``longest``, the hashes and counts of a block's phrases by rank,
     and the ranks of their two ends, which are one word shorter (of a word: its number).
     ``filters`` has the bit tables of frequent phrases, from single words on; others stay out."""
@@ -141,18 +137,17 @@ def ranked_phrases(numbered: tuple[list[bytes], np.ndarray, np.ndarray], lang: b
         yield hashes, counts, first[order], second[order]
 
 
-def block_hashes(words: list[bytes], lang: bytes, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def block_hashes(numbered: Numbered, lang: bytes, filters: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a block's phrases one word longer than those of the last bit table,
     made of frequent ones, with their counts."""
-    *_, (hashes, counts, _, _) = ranked_phrases(_numbered(words), lang, len(filters) + 1, filters)
+    *_, (hashes, counts, _, _) = ranked_phrases(numbered, lang, len(filters) + 1, filters)
     return hashes, counts
 
 
-def block_phrases(words: list[bytes], lang: bytes, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
+def block_phrases(numbered: Numbered, lang: bytes, longest: int, filters: list[np.ndarray]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     """The phrases of a block, from single words on, with their counts. First comes the empty
     phrase with the count of all words."""
-    numbered = _numbered(words)
-    yield [b""], np.array([len(words) - numbered[1][0]])
+    yield [b""], np.array([len(numbered[2]) - numbered[1][0]])
     steps = ranked_phrases(numbered, lang, longest, filters)
     _, counts, first, _ = next(steps)
     phrases = [numbered[0][i] for i in first.tolist()]
@@ -164,21 +159,31 @@ def block_phrases(words: list[bytes], lang: bytes, longest: int, filters: list[n
         yield phrases, counts
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
-    """A task's texts as blocks of words of one language."""
-    held: dict[str, list[bytes]] = {}
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Numbered]]:
+    """A task's texts as blocks of words of one language. Words are numbered as they come,
+    since a number takes a tenth of a word's room."""
+    held: dict[str, tuple[defaultdict[bytes, int], array]] = {}
     total = 0
+
+    def block(lang: str) -> tuple[str, Numbered]:
+        codes, places = held.pop(lang)
+        at = np.frombuffer(places, np.int32)
+        return lang, (list(codes), np.bincount(at, minlength=len(codes)), at)
+
     for batch in batches:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
             for words in split_words(text.as_py()):
-                held.setdefault(lang, []).extend(words)
+                if lang not in held:
+                    held[lang] = defaultdict(count(1).__next__, {BREAK: 0}), array("i")
+                codes, places = held[lang]
+                places.extend(map(codes.__getitem__, words))
                 total += len(words)
                 if total >= BLOCK_WORDS:
-                    most = max(held, key=lambda k: len(held[k]))
-                    total -= len(held[most])
-                    yield most, held.pop(most)
+                    most = max(held, key=lambda k: len(held[k][1]))
+                    total -= len(held[most][1])
+                    yield block(most)
     while held:
-        yield held.popitem()
+        yield block(next(iter(held)))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -189,9 +194,9 @@ def task_phrases(batches: Iterator[pa.RecordBatch], longest: int, filters: list[
     """``lang, phrase, n`` of a task's texts. Its blocks are added up first, since they mostly
     hold the same frequent phrases; what exceeds ``PHRASES_HELD`` is sent on the way."""
     held = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-    for lang, words in _blocks(batches):
+    for lang, numbered in _blocks(batches):
         parts = [held]
-        for phrases, counts in block_phrases(words, lang.encode() + b" ", longest, filters):
+        for phrases, counts in block_phrases(numbered, lang.encode() + b" ", longest, filters):
             names = pa.array(phrases, pa.binary()).cast(pa.string())
             parts.append(pa.table({"lang": pa.array([lang] * len(names), pa.string()), "phrase": names, "n": pa.array(counts, pa.int64())}))
         sums = pa.concat_tables(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
@@ -202,11 +207,19 @@ def task_phrases(batches: Iterator[pa.RecordBatch], longest: int, filters: list[
     yield from held.to_batches(100_000)
 
 
+def phrase_parts(docs: DataFrame, longest: int, filters: list[np.ndarray]) -> DataFrame:
+    """``lang, phrase, n`` of each task's phrases. Nearly every task meets nearly every frequent
+    phrase, so there are only as many tasks as can run at once, unless one would then read more
+    than ``PARTITIONS_JOINED`` partitions."""
+    texts = _texts(docs)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, -(-texts.rdd.getNumPartitions() // PARTITIONS_JOINED))
+    return texts.coalesce(tasks).mapInArrow(lambda batches: task_phrases(batches, longest, filters), "lang string, phrase string, n long")
+
+
 def count_phrases(docs: DataFrame, longest: int, filters: list[np.ndarray], least: int) -> DataFrame:
     """``lang, phrase, n`` of the phrases of up to ``longest`` words seen at least ``least``
     times, and of the empty phrase, counted once for each word of its language."""
-
-    parts = _texts(docs).mapInArrow(lambda batches: task_phrases(batches, longest, filters), "lang string, phrase string, n long")
+    parts = phrase_parts(docs, longest, filters)
     return parts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
@@ -223,7 +236,7 @@ def frequent_hashes(docs: DataFrame, filters: list[np.ndarray], least: int) -> n
     least ``least`` times. Phrases that share a hash are counted together, so a rare one may
     be in the table."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
 
         def lists() -> Iterator[pa.RecordBatch]:
@@ -236,15 +249,15 @@ def frequent_hashes(docs: DataFrame, filters: list[np.ndarray], least: int) -> n
             for at in range(0, len(rows), 1024):
                 yield rows.slice(at, 1024)
 
-        for lang, words in _blocks(batches):
-            more = block_hashes(words, lang.encode() + b" ", filters)
+        for lang, numbered in _blocks(batches):
+            more = block_hashes(numbered, lang.encode() + b" ", filters)
             hashes, counts = add_up(np.concatenate([hashes, more[0]]), np.concatenate([counts, more[1]]))
             if len(hashes) >= HASHES_HELD:
                 yield from lists()
                 hashes, counts = hashes[:0], counts[:0]
         yield from lists()
 
-    parts = _texts(docs).mapInArrow(count, "list int, hashes array<int>, counts array<int>").repartition("list")
+    parts = _texts(docs).mapInArrow(hash_lists, "list int, hashes array<int>, counts array<int>").repartition("list")
     each = parts.select("list", F.inline(F.arrays_zip("hashes", "counts")).alias("hash", "n"))
     often = each.groupBy("list", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = F.pmod(F.col("hash").cast("long"), F.lit(FILTER_BITS)) + 1

@@ -78,6 +78,15 @@ def test_a_task_reports_each_phrase_once(monkeypatch):
     assert sent == counts
 
 
+def test_a_task_adds_up_several_partitions(spark):
+    """A made-up text that stands in each of many small partitions."""
+    docs = spark.range(0, 320, 1, 160).select(F.lit("en").alias("lang"), F.lit("a b").alias("text"))
+    every = [np.full(phrases.FILTER_BITS // 8, 255, np.uint8)] * 2
+    rows = phrases.phrase_parts(docs, 2, every).collect()
+    assert len(rows) == 4 * max(spark.sparkContext.defaultParallelism, 160 // phrases.PARTITIONS_JOINED)
+    assert sum(r.n for r in rows if r.phrase == "a b") == 320
+
+
 def test_dense_and_sparse_tiles_count_alike():
     rng = np.random.default_rng(1)
     a, b = ((rng.pareto(0.7, 400_000) * 20).astype(np.int64) % 6000 for _ in range(2))
